@@ -6,14 +6,22 @@ first). Route, trip, hour and gap are ignored: the previous reading may be
 on another route or days earlier.
 
 A plain window partitioned by vehicle puts all readings of one vehicle into
-one task. That is fine for a real bus, but a NULL vehicle id gathers every
-unidentified reading of the fleet, which can be a large share of the data.
-The lag is therefore computed per time segment of a vehicle: the window is
-partitioned by (vehicle, segment), and each segment also receives one
-carried row holding the last reading of the vehicle's previous segment.
-The last readings come from a grouped maximum (combined map-side) and are
-lagged per vehicle over one row per segment, which stays small however hot
-a vehicle is. The result equals the plain per-vehicle lag.
+one task. For an identified reading with a time that is safe: staged
+positions hold one row per (vehicle, minute), so such a vehicle has at most
+as many readings as the data spans minutes. Readings without an id or a
+time have no such bound: every unidentified reading of the fleet falls into
+the NULL vehicle, and a key with a NULL part may be stored many times.
+
+Those readings are therefore cut into time segments (by reading time, or by
+ingestion time when there is none), and the window runs per (vehicle,
+segment). Each segment also receives one carried row holding the last
+reading of the vehicle's previous segment, so its first reading still sees
+its true predecessor. The carried rows come from a grouped maximum over the
+readings with a NULL id or time only (a filter pushed into the scan),
+lagged per vehicle over one row per segment. Identified, timed readings
+form a single segment per vehicle, so in clean data the plan is one shuffle
+and one sorted window, as for a plain lag. The result equals the plain
+per-vehicle lag in every case.
 """
 
 from __future__ import annotations
@@ -27,6 +35,7 @@ from fleetpulse.schemas import SPEED_COLUMNS
 FEET_PER_MILE = 5280
 SECONDS_PER_HOUR = 3600
 DEFAULT_SEGMENT_SECONDS = 3600
+_FIRST_SEGMENT = -(2 ** 63)
 
 _TS, _ING, _DIST, _VID = "vehicle_timestamp", "ingested_at", "pattern_dist_ft", "vehicle_id"
 
@@ -36,42 +45,57 @@ def _reading_order() -> list[Column]:
 
 
 def _with_segment(df: DataFrame, segment_seconds: int) -> DataFrame:
-    """Tier 0 holds readings without a timestamp (ordered by ingestion), tier
-    1 the others; segments cut each tier into fixed time spans, so segment
-    order agrees with reading order."""
+    """Adds the segment key (tier, segment) of each reading.
+
+    Tier 0 holds readings without a timestamp, ordered by ingestion; tier 1
+    the others. Identified, timed readings share segment 0 of tier 1; the
+    rest are cut into fixed time spans, so segment order agrees with
+    reading order within a vehicle.
+    """
     has_ts = F.col(_TS).isNotNull()
     anchor = F.when(has_ts, epoch_seconds(F.col(_TS))).otherwise(epoch_seconds(F.col(_ING)))
-    return df.withColumn("_tier", has_ts.cast("int")).withColumn(
-        "_seg", F.floor(anchor / F.lit(segment_seconds)).cast("long")
-    )
+    span = F.coalesce(F.floor(anchor / F.lit(segment_seconds)).cast("long"), F.lit(_FIRST_SEGMENT))
+    bounded = F.col(_VID).isNotNull() & has_ts
+    return df.withColumn("_tier", has_ts.cast("int")).withColumn("_seg", F.when(bounded, F.lit(0).cast("long"))
+                                                                 .otherwise(span))
 
 
-def with_previous_reading(positions: DataFrame, segment_seconds: int = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
-    """positions plus previous_dist_ft and previous_timestamp of the same vehicle."""
-    seg_keys = [_VID, "_tier", "_seg"]
-    data = _with_segment(positions, segment_seconds).withColumn("_carried", F.lit(False))
-
-    # Last reading of every (vehicle, segment), in reading order.
+def _carried_rows(positions: DataFrame, segment_seconds: int) -> DataFrame:
+    """One row per segment that follows a cut segment, holding the last
+    reading (timestamp and distance) before it."""
+    unbounded = positions.filter(F.col(_VID).isNull() | F.col(_TS).isNull()).select(_VID, _TS, _ING, _DIST)
     last = F.max(
         F.struct(
-            F.col(_TS).isNotNull(), F.col(_TS), F.col(_ING).isNotNull(), F.col(_ING),
-            F.col(_DIST).isNotNull(), F.col(_DIST).alias("dist"),
+            F.col(_TS).isNotNull().alias("has_ts"), F.col(_TS).alias("ts"), F.col(_ING).isNotNull().alias("has_ing"),
+            F.col(_ING).alias("ing"), F.col(_DIST).isNotNull().alias("has_dist"), F.col(_DIST).alias("dist"),
         )
     )
-    tails = data.groupBy(*seg_keys).agg(last.alias("last"))
-    by_vehicle = Window.partitionBy(_VID).orderBy(F.col("_tier").asc(), F.col("_seg").asc_nulls_first())
-    carried = (
-        tails.select(
-            *seg_keys,
-            F.lag(F.col("last")[_TS]).over(by_vehicle).alias(_TS),
-            F.lag(F.col("last")["dist"]).over(by_vehicle).alias(_DIST),
-            F.lag(F.lit(True)).over(by_vehicle).alias("_carried"),
+    tails = _with_segment(unbounded, segment_seconds).groupBy(_VID, "_tier", "_seg").agg(last.alias("last"))
+    by_vehicle = Window.partitionBy(_VID).orderBy(F.col("_tier").asc(), F.col("_seg").asc())
+    next_tier = F.lead("_tier").over(by_vehicle)
+    next_seg = F.lead("_seg").over(by_vehicle)
+    # After an identified vehicle's last untimed segment come its timed readings, segment 0 of tier 1.
+    to_timed = F.col(_VID).isNotNull() & (F.col("_tier") == 0)
+    return (
+        tails.select(_VID, "_tier", "_seg", "last", next_tier.alias("_next_tier"), next_seg.alias("_next_seg"))
+        .select(
+            _VID,
+            F.when(F.col("_next_tier").isNotNull(), F.col("_next_tier")).when(to_timed, F.lit(1)).alias("_tier"),
+            F.when(F.col("_next_tier").isNotNull(), F.col("_next_seg")).when(to_timed, F.lit(0).cast("long"))
+            .alias("_seg"),
+            F.col("last")["ts"].alias(_TS),
+            F.col("last")["dist"].alias(_DIST),
+            F.lit(True).alias("_carried"),
         )
-        .filter(F.col("_carried"))
+        .filter(F.col("_tier").isNotNull())
     )
 
-    rows = data.unionByName(carried, allowMissingColumns=True)
-    in_segment = Window.partitionBy(*seg_keys).orderBy(F.col("_carried").desc(), *_reading_order())
+
+def with_previous_reading(positions: DataFrame, segment_seconds: int = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
+    """positions plus previous_dist_ft and previous_timestamp of the same vehicle."""
+    data = _with_segment(positions, segment_seconds).withColumn("_carried", F.lit(False))
+    rows = data.unionByName(_carried_rows(positions, segment_seconds), allowMissingColumns=True)
+    in_segment = Window.partitionBy(_VID, "_tier", "_seg").orderBy(F.col("_carried").desc(), *_reading_order())
     return (
         rows.withColumn("previous_dist_ft", F.lag(_DIST).over(in_segment))
         .withColumn("previous_timestamp", F.lag(_TS).over(in_segment))

@@ -39,7 +39,7 @@ def refresh_from_captures(batch: DataFrame, load_id: str, warehouse: Warehouse,
 
 
 def start_incremental_refresh(spark: SparkSession, warehouse: Warehouse, capture_folder: str, checkpoint: str,
-                              stream_name: str = "incremental-refresh", files_per_batch: int = 1,
+                              stream_name: str = "incremental-refresh", files_per_batch: int | None = None,
                               skip_failed_routes: bool = False, available_now: bool = True) -> StreamingQuery:
     """Stage the stored raw history, then stream captures through the refresh.
 

@@ -22,13 +22,17 @@ def batch_load_id(stream_name: str, batch_id: int) -> str:
     return f"{stream_name}-{batch_id:010d}"
 
 
-def read_capture_stream(spark: SparkSession, capture_folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Capture files as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(CAPTURE)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(capture_folder)
-    )
+def read_capture_stream(spark: SparkSession, capture_folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Capture files as a stream, oldest files first.
+
+    By default a micro-batch takes every file that has arrived, so the files
+    of one delivery are never split across batches; files_per_batch caps
+    that when a backlog must be worked off in smaller steps.
+    """
+    reader = spark.readStream.schema(CAPTURE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(capture_folder)
 
 
 def land_capture_batch(batch: DataFrame, load_id: str, warehouse: Warehouse) -> tuple[int, int]:
@@ -46,7 +50,7 @@ def land_capture_batch(batch: DataFrame, load_id: str, warehouse: Warehouse) ->
 
 
 def start_capture_landing(spark: SparkSession, warehouse: Warehouse, capture_folder: str, checkpoint: str,
-                          stream_name: str = "capture-landing", files_per_batch: int = 1,
+                          stream_name: str = "capture-landing", files_per_batch: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
     """Start landing capture files; with available_now it stops once drained."""
     ensure_layers(spark, warehouse)
