@@ -9,6 +9,20 @@ from fleetpulse.functions import null_safe_key_columns, parse_feed_time, vehicle
 from fleetpulse.schemas import POSITION_COLUMNS, POSITION_KEY
 
 
+def spread_for_parsing(envelopes: DataFrame) -> DataFrame:
+    """Spread a raw table over the cluster's cores if its scan is narrower.
+
+    Parsing JSON is the costly step of staging. A raw table stored in a few
+    large row groups scans as a few tasks, which would parse serially; such
+    an input is redistributed round-robin first. A wide scan, the normal
+    case for a large table, is left as it is and costs no extra shuffle.
+    """
+    cores = envelopes.sparkSession.sparkContext.defaultParallelism
+    if envelopes.rdd.getNumPartitions() < cores:
+        return envelopes.repartition(cores)
+    return envelopes
+
+
 def parse_vehicle_positions(envelopes: DataFrame) -> DataFrame:
     """One typed reading per vehicle element of every envelope.
 
@@ -18,6 +32,7 @@ def parse_vehicle_positions(envelopes: DataFrame) -> DataFrame:
     bad value nulls only that column.
     """
     v = F.col("v")
+    envelopes = spread_for_parsing(envelopes.select("ingested_at", "raw_json"))
     return envelopes.select("ingested_at", F.explode(vehicle_elements(F.col("raw_json"))).alias("v")).select(
         F.col("ingested_at"),
         v["vid"].alias("vehicle_id"),
