@@ -403,3 +403,38 @@ REFRESH_INCREMENTAL_SQL = (
 )
 
 STREAM_STAGE_POSITIONS_SQL = STAGE_VEHICLE_POSITIONS_SQL
+
+INGEST_LATENCY_SQL = """
+WITH timed AS (
+    SELECT to_timestamp(floor(epoch(vehicle_timestamp) / 3600) * 3600) AS hour,
+           CAST(floor(epoch(ingested_at)) - floor(epoch(
+               timezone('America/Chicago', vehicle_timestamp AT TIME ZONE 'UTC'))) AS BIGINT) AS latency_seconds
+    FROM vehicle_positions WHERE vehicle_timestamp IS NOT NULL
+)
+SELECT hour, count(*) AS readings, quantile_disc(latency_seconds, 0.5) AS median_latency_seconds,
+       max(latency_seconds) AS max_latency_seconds, count(*) FILTER (WHERE latency_seconds > 3600) AS late_readings
+FROM timed GROUP BY hour ORDER BY hour
+"""
+
+FEED_FAILURE_RATE_SQL = """
+WITH envelopes AS (
+    SELECT * FROM vehicle_responses UNION ALL SELECT * FROM route_responses
+),
+flagged AS (
+    SELECT endpoint, to_timestamp(floor(epoch(ingested_at) / 3600) * 3600) AS hour,
+           coalesce(http_status = '200', false) AS ok,
+           CASE WHEN NOT json_valid(raw_json) THEN false
+                WHEN endpoint = 'getroutes' THEN
+                    coalesce(json_type(raw_json, '$."bustime-response".routes') = 'ARRAY'
+                             AND json_array_length(raw_json, '$."bustime-response".routes') > 0, false)
+                ELSE coalesce(json_type(raw_json, '$."bustime-response".vehicle') = 'OBJECT'
+                              OR (json_type(raw_json, '$."bustime-response".vehicle') = 'ARRAY'
+                                  AND json_array_length(raw_json, '$."bustime-response".vehicle') > 0), false)
+           END AS has_data
+    FROM envelopes
+)
+SELECT endpoint, hour, count(*) AS envelopes, count(*) FILTER (WHERE NOT ok) AS failed_calls,
+       count(*) FILTER (WHERE ok AND NOT has_data) AS no_data_calls,
+       CAST((2000 * count(*) FILTER (WHERE NOT ok) + count(*)) // (2 * count(*)) AS DOUBLE) / 10 AS failure_rate_pct
+FROM flagged GROUP BY endpoint, hour ORDER BY endpoint, hour
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import reports
@@ -23,19 +23,20 @@ def dashboard_panels(kpis: DataFrame) -> dict[str, DataFrame]:
 
 
 def dashboard_panel_rows(kpis: DataFrame) -> DataFrame:
-    """All panels in one long table: panel, position in the panel, row as JSON.
+    """All panels in one long table: panel, position, row as JSON.
 
-    kpis should be a stored table: every panel scans it, and it is small
-    (one row per hour and route).
+    position increases with the panel's own order (it is assigned after the
+    panel's distributed sort, without gathering the panel into one task), so
+    sorting by it restores that order; it need not be contiguous. kpis should
+    be the stored KPI table: every panel scans it.
     """
     parts = []
     for name, panel in dashboard_panels(kpis).items():
         cols = panel.columns
-        ordered = panel.select(F.monotonically_increasing_id().alias("_seq"), *cols)
         parts.append(
-            ordered.select(
+            panel.select(
                 F.lit(name).alias("panel"),
-                F.row_number().over(Window.orderBy("_seq")).cast("int").alias("position"),
+                F.monotonically_increasing_id().alias("position"),
                 F.to_json(F.struct(*cols)).alias("row_json"),
             )
         )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import kpis as kpi_ops
-from fleetpulse.operators import reports, routes, speeds, staging
+from fleetpulse.operators import audits, reports, routes, speeds, staging
 from fleetpulse.plans import refresh
 from fleetpulse.plans.dashboard import dashboard_panel_rows
 from fleetpulse.plans.warehouse import Warehouse, append, create_if_absent, ensure_layers, read_envelopes, write_load
@@ -244,3 +244,16 @@ def route_profile(spark: SparkSession, folder: str) -> DataFrame:
 def route_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The first twenty routes of the current dimension in text order."""
     return reports.route_listing(routes.stage_route_dimension(read_input(spark, folder, ROUTE_RESPONSES)))
+
+
+# Feed-health audits --------------------------------------------------------
+
+def ingest_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How late stored readings reached the raw tables, per hour."""
+    return audits.ingest_latency(read_input(spark, folder, POSITIONS))
+
+
+def feed_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed and data-less responses per endpoint and hour, across both raw tables."""
+    return audits.feed_failure_rate(read_input(spark, folder, VEHICLE_RESPONSES),
+                                    read_input(spark, folder, ROUTE_RESPONSES))

@@ -172,3 +172,22 @@ def test_empty_kpis_overview(spark):
 def test_bad_times_are_null(spark, text):
     row = staged_from(spark, vehicles_body(vehicle("A", text, "1", 1, False))).first()
     assert row.vehicle_timestamp is None
+
+
+def test_ingest_latency_ignores_session_zone(spark):
+    from fleetpulse.operators import audits
+    pos = positions(spark, [
+        # Made-up readings: 08:00 Central wall-clock in winter is 14:00 UTC.
+        {"ingested_at": datetime(2024, 1, 15, 14, 2), "vehicle_id": "A", "vehicle_timestamp": at("08:00")},
+        {"ingested_at": datetime(2024, 1, 15, 16, 0), "vehicle_id": "B", "vehicle_timestamp": at("08:30")},
+    ])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            r = audits.ingest_latency(pos).first()
+            results.append((r.readings, r.median_latency_seconds, r.max_latency_seconds, r.late_readings))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert results == [(2, 120, 5400, 1), (2, 120, 5400, 1)]
