@@ -10,14 +10,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.operators.kpis import route_performance
 from fleetpulse.operators.landing import ROUTES_ENDPOINT, VEHICLES_ENDPOINT, envelopes_from_captures
 from fleetpulse.operators.routes import route_dimension_skip_failed, stage_route_dimension
 from fleetpulse.operators.staging import dedupe_keyed, new_vehicle_positions, parse_vehicle_positions
 from fleetpulse.plans.warehouse import (
-    Warehouse, append, create_if_absent, ensure_layers, ensure_namespace, new_load_id, read_envelopes, replace,
-    write_load,
+    LOAD_COLUMN, Warehouse, append, create_if_absent, ensure_layers, ensure_namespace, loads_of, new_load_id,
+    read_envelopes, record_loads, replace, write_load,
 )
 from fleetpulse.schemas import ENVELOPE_COLUMNS, POSITION, POSITION_COLUMNS
 
@@ -71,9 +72,34 @@ def insert_new_positions(spark: SparkSession, warehouse: Warehouse, envelopes: D
     return append(spark, rows, warehouse.vehicle_positions)
 
 
-def stage_vehicle_positions(spark: SparkSession, warehouse: Warehouse) -> int:
-    """Stage the whole raw vehicle history into the positions table."""
-    return insert_new_positions(spark, warehouse, read_envelopes(spark, warehouse.vehicle_responses))
+def stage_vehicle_positions(spark: SparkSession, warehouse: Warehouse, full: bool = False) -> int:
+    """Stage the raw vehicle history into the positions table; rows inserted.
+
+    The result is that of staging the whole history, but only the loads not
+    yet staged are read: a load staged before has each of its keys stored
+    already, so staging it again would insert nothing. The loads to stage
+    are the difference of two small ledgers (one row per load), and the
+    filter on the load partition column prunes the scan to them. With
+    full=True, or on a first run, every load is staged.
+    """
+    raw = warehouse.vehicle_responses
+    landed = loads_of(spark, warehouse.raw_loads, raw)
+    incremental = (not full and spark.catalog.tableExists(warehouse.vehicle_positions)
+                   and spark.catalog.tableExists(warehouse.staged_loads))
+    if incremental:
+        pending = landed.join(loads_of(spark, warehouse.staged_loads, raw), LOAD_COLUMN, "left_anti")
+        # Bounded: one id per load landed since the last staging.
+        load_ids = sorted(r[0] for r in pending.collect())
+        if not load_ids:
+            return 0
+        envelopes = spark.table(raw).filter(F.col(LOAD_COLUMN).isin(load_ids)).select(*ENVELOPE_COLUMNS)
+    else:
+        load_ids = sorted(r[0] for r in landed.collect())
+        envelopes = read_envelopes(spark, raw)
+    rows = insert_new_positions(spark, warehouse, envelopes)
+    if load_ids:
+        record_loads(spark, warehouse.staged_loads, raw, [(load_id, 0) for load_id in load_ids])
+    return rows
 
 
 def stage_routes(spark: SparkSession, warehouse: Warehouse, skip_failed: bool = False) -> int:

@@ -82,6 +82,16 @@ class Warehouse:
     def route_performance(self) -> str:
         return f"{self.gold}.route_performance"
 
+    @property
+    def raw_loads(self) -> str:
+        """Ledger of loads written to the raw tables."""
+        return f"{self.raw}.loads"
+
+    @property
+    def staged_loads(self) -> str:
+        """Ledger of raw vehicle loads already merged into the positions table."""
+        return f"{self.stage}.staged_loads"
+
     def location(self, namespace: str) -> str:
         return f"{self.root}/{namespace}"
 
@@ -173,7 +183,38 @@ def write_load(spark: SparkSession, envelopes: DataFrame, table: str, load_id: s
         )
     finally:
         session.catalog.dropTempView(view)
-    return session.table(table).filter(F.col(LOAD_COLUMN) == load_id).count()
+    rows = session.table(table).filter(F.col(LOAD_COLUMN) == load_id).count()
+    record_loads(session, ledger_for(table), table, [(load_id, rows)])
+    return rows
+
+
+LEDGER = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField(LOAD_COLUMN, T.StringType()),
+    T.StructField("rows", T.LongType()),
+])
+
+
+def ledger_for(table: str) -> str:
+    """The load ledger kept beside a raw table, in the same namespace."""
+    return f"{table.rsplit('.', 1)[0]}.loads"
+
+
+def record_loads(spark: SparkSession, ledger: str, table: str, loads: list[tuple[str, int]]) -> None:
+    """Note loads (load id, rows) of table in a ledger, creating it if absent.
+
+    A ledger holds one small row per load. A load noted twice, as after a
+    replay, is read back once.
+    """
+    create_if_absent(spark, ledger, LEDGER)
+    spark.createDataFrame([(table, load_id, int(rows)) for load_id, rows in loads], LEDGER).write.insertInto(ledger)
+
+
+def loads_of(spark: SparkSession, ledger: str, table: str) -> DataFrame:
+    """Distinct load ids of table noted in a ledger; empty if there is none."""
+    if not spark.catalog.tableExists(ledger):
+        return spark.createDataFrame([], T.StructType([T.StructField(LOAD_COLUMN, T.StringType())]))
+    return spark.table(ledger).filter(F.col("table_name") == table).select(LOAD_COLUMN).distinct()
 
 
 def read_envelopes(spark: SparkSession, table: str, load_id: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from fleetpulse.plans.refresh import (
     LoadCounts, build_route_performance, insert_new_positions, land_captures, stage_routes,
     stage_vehicle_positions,
 )
-from fleetpulse.plans.warehouse import Warehouse, ensure_layers, read_envelopes
+from fleetpulse.plans.warehouse import Warehouse, ensure_layers, read_envelopes, record_loads
 from fleetpulse.streaming.landing import batch_load_id, read_capture_stream
 
 
@@ -33,6 +33,7 @@ def refresh_from_captures(batch: DataFrame, load_id: str, warehouse: Warehouse,
         batch.unpersist()
     landed = read_envelopes(spark, warehouse.vehicle_responses, load_id)
     counts.vehicle_positions = insert_new_positions(spark, warehouse, landed)
+    record_loads(spark, warehouse.staged_loads, warehouse.vehicle_responses, [(load_id, 0)])
     counts.route_dimension = stage_routes(spark, warehouse, skip_failed_routes)
     counts.route_performance = build_route_performance(spark, warehouse)
     return counts
@@ -43,8 +44,9 @@ def start_incremental_refresh(spark: SparkSession, warehouse: Warehouse, capture
                               skip_failed_routes: bool = False, available_now: bool = True) -> StreamingQuery:
     """Stage the stored raw history, then stream captures through the refresh.
 
-    Staging the stored history is an insert-only merge, so doing it again on
-    a restart inserts nothing new.
+    The history is staged through the load ledgers: the first run stages
+    every stored load, a restart only loads that were landed but not staged
+    (as after a stop between the two steps of a batch).
     """
     ensure_layers(spark, warehouse)
     stage_vehicle_positions(spark, warehouse)

@@ -80,3 +80,35 @@ def test_append_accepts_new_columns(spark, warehouse):
     extra = positions(spark, [{"ingested_at": at("08:00"), "vehicle_id": "Z"}]).withColumn("note", F.lit("x"))
     assert append(spark, extra, warehouse.vehicle_positions) == 1
     assert "note" in spark.table(warehouse.vehicle_positions).columns
+
+
+def test_incremental_staging_equals_full_restaging(spark, warehouse):
+    envelopes = hand_worked_vehicle_envelopes(spark)
+    write_load(spark, envelopes.filter(F.col("ingested_at") < at("08:30")), warehouse.vehicle_responses, "first")
+    refresh.stage_vehicle_positions(spark, warehouse)
+    write_load(spark, envelopes.filter(F.col("ingested_at") >= at("08:30")), warehouse.vehicle_responses, "second")
+    inserted = refresh.stage_vehicle_positions(spark, warehouse)
+    assert inserted == 4
+    assert refresh.stage_vehicle_positions(spark, warehouse) == 0
+    assert refresh.stage_vehicle_positions(spark, warehouse, full=True) == 0
+    got = sorted(map(tuple, spark.table(warehouse.vehicle_positions).collect()))
+
+    fresh = Warehouse.fresh(spark, "test-full")
+    ensure_layers(spark, fresh)
+    write_load(spark, envelopes, fresh.vehicle_responses, "all")
+    refresh.stage_vehicle_positions(spark, fresh)
+    assert got == sorted(map(tuple, spark.table(fresh.vehicle_positions).collect()))
+
+
+def test_incremental_staging_prunes_to_new_loads(spark, warehouse):
+    from fleetpulse.plans.warehouse import LOAD_COLUMN
+    write_load(spark, hand_worked_vehicle_envelopes(spark), warehouse.vehicle_responses, "old")
+    refresh.stage_vehicle_positions(spark, warehouse)
+    import contextlib
+    import io
+    pruned = spark.table(warehouse.vehicle_responses).filter(F.col(LOAD_COLUMN).isin(["new"]))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        pruned.explain("formatted")
+    partition_filters = [line for line in out.getvalue().splitlines() if "PartitionFilters" in line]
+    assert partition_filters and all("load_id" in line and "new" in line for line in partition_filters)
