@@ -17,7 +17,9 @@ from fleetpulse.operators import kpis as kpi_ops
 from fleetpulse.operators import audits, reports, routes, speeds, staging
 from fleetpulse.plans import refresh
 from fleetpulse.plans.dashboard import dashboard_panel_rows
-from fleetpulse.plans.warehouse import Warehouse, append, create_if_absent, ensure_layers, read_envelopes, write_load
+from fleetpulse.plans.warehouse import (
+    Warehouse, append, create_if_absent, ensure_layers, read_envelopes, shared_scratch, write_load,
+)
 from fleetpulse.schemas import POSITION
 from fleetpulse.sources import CAPTURES, POSITIONS, ROUTE_RESPONSES, VEHICLE_RESPONSES, read_input
 
@@ -28,7 +30,7 @@ def _kpis(spark: SparkSession, folder: str) -> DataFrame:
     return kpi_ops.route_performance(positions, dimension)
 
 
-def _seeded(spark: SparkSession, folder: str, label: str, tables: tuple[str, ...]) -> Warehouse:
+def seeded_warehouse(spark: SparkSession, folder: str, label: str, tables: tuple[str, ...]) -> Warehouse:
     """A fresh warehouse holding copies of the given stored tables."""
     wh = Warehouse.fresh(spark, label)
     ensure_layers(spark, wh)
@@ -47,7 +49,7 @@ def _seeded(spark: SparkSession, folder: str, label: str, tables: tuple[str, ...
 
 def land_vehicle_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The raw vehicle table after appending the vehicle-feed captures."""
-    wh = _seeded(spark, folder, "land-vehicles", (VEHICLE_RESPONSES,))
+    wh = seeded_warehouse(spark, folder, "land-vehicles", (VEHICLE_RESPONSES,))
     captures = read_input(spark, folder, CAPTURES).filter(F.col("endpoint") == "getvehicles")
     refresh.land_captures(spark, wh, captures)
     return read_envelopes(spark, wh.vehicle_responses)
@@ -55,7 +57,7 @@ def land_vehicle_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_route_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The raw route table after appending the route-list captures."""
-    wh = _seeded(spark, folder, "land-routes", (ROUTE_RESPONSES,))
+    wh = seeded_warehouse(spark, folder, "land-routes", (ROUTE_RESPONSES,))
     captures = read_input(spark, folder, CAPTURES).filter(F.col("endpoint") == "getroutes")
     refresh.land_captures(spark, wh, captures)
     return read_envelopes(spark, wh.route_responses)
@@ -63,35 +65,35 @@ def land_route_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_vehicle_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The positions table after an insert-only merge of the raw history."""
-    wh = _seeded(spark, folder, "stage-positions", (VEHICLE_RESPONSES, POSITIONS))
+    wh = seeded_warehouse(spark, folder, "stage-positions", (VEHICLE_RESPONSES, POSITIONS))
     refresh.stage_vehicle_positions(spark, wh)
     return spark.table(wh.vehicle_positions)
 
 
 def rebuild_vehicle_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The positions table built on a first run from the raw history alone."""
-    wh = _seeded(spark, folder, "rebuild-positions", (VEHICLE_RESPONSES,))
+    wh = seeded_warehouse(spark, folder, "rebuild-positions", (VEHICLE_RESPONSES,))
     refresh.stage_vehicle_positions(spark, wh)
     return spark.table(wh.vehicle_positions)
 
 
 def stage_route_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The route dimension table replaced from the newest route envelope."""
-    wh = _seeded(spark, folder, "stage-routes", (ROUTE_RESPONSES,))
+    wh = seeded_warehouse(spark, folder, "stage-routes", (ROUTE_RESPONSES,))
     refresh.stage_routes(spark, wh)
     return spark.table(wh.route_dimension)
 
 
 def build_route_performance(spark: SparkSession, folder: str) -> DataFrame:
     """The KPI table replaced from the stored positions and route dimension."""
-    wh = _seeded(spark, folder, "route-performance", (ROUTE_RESPONSES, POSITIONS))
+    wh = seeded_warehouse(spark, folder, "route-performance", (ROUTE_RESPONSES, POSITIONS))
     refresh.stage_routes(spark, wh)
     refresh.build_route_performance(spark, wh)
     return spark.table(wh.route_performance)
 
 
 def _refreshed(spark: SparkSession, folder: str, label: str) -> tuple[Warehouse, refresh.LoadCounts]:
-    wh = _seeded(spark, folder, label, (VEHICLE_RESPONSES, ROUTE_RESPONSES, POSITIONS))
+    wh = seeded_warehouse(spark, folder, label, (VEHICLE_RESPONSES, ROUTE_RESPONSES, POSITIONS))
     counts = refresh.refresh_batch(spark, wh, read_input(spark, folder, CAPTURES))
     return wh, counts
 
@@ -110,7 +112,7 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_panels(spark: SparkSession, folder: str) -> DataFrame:
     """Every dashboard panel, read from one stored KPI table, in long form."""
-    wh = _seeded(spark, folder, "dashboard", (ROUTE_RESPONSES, POSITIONS))
+    wh = seeded_warehouse(spark, folder, "dashboard", (ROUTE_RESPONSES, POSITIONS))
     refresh.stage_routes(spark, wh)
     refresh.build_route_performance(spark, wh)
     return dashboard_panel_rows(spark.table(wh.route_performance))
@@ -162,8 +164,15 @@ def route_hour_aggregates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_performance_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly route KPIs straight from the raw envelopes, writing nothing."""
-    positions = staging.stage_positions(read_input(spark, folder, VEHICLE_RESPONSES))
+    """Hourly route KPIs straight from the raw envelopes, writing no table.
+
+    The speed derivation reads its positions twice (all readings, and those
+    without an id or a time for the carried rows). Staged positions are an
+    expensive plan (JSON parse and deduplication), so they are checkpointed
+    once to the shared checkpoint folder, which also cuts the lineage.
+    """
+    shared_scratch(spark)
+    positions = staging.stage_positions(read_input(spark, folder, VEHICLE_RESPONSES)).checkpoint()
     dimension = routes.stage_route_dimension(read_input(spark, folder, ROUTE_RESPONSES))
     return kpi_ops.route_performance(positions, dimension)
 

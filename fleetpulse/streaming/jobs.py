@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.plans.jobs import _seeded
+from fleetpulse.plans.jobs import seeded_warehouse
 from fleetpulse.plans.warehouse import Warehouse, ensure_layers, read_envelopes, write_load
 from fleetpulse.schemas import CAPTURE
 from fleetpulse.sources import CAPTURES, POSITIONS, ROUTE_RESPONSES, VEHICLE_RESPONSES, read_input
@@ -55,7 +55,7 @@ def stream_land_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_stage_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The positions table after streaming the raw vehicle table into it."""
-    wh = _seeded(spark, folder, "stream-stage", (POSITIONS,))
+    wh = seeded_warehouse(spark, folder, "stream-stage", (POSITIONS,))
     checkpoint = wh.path("checkpoints", "staging")
     spans = spans_by_day(read_input(spark, folder, VEHICLE_RESPONSES), "ingested_at")
 
@@ -68,7 +68,7 @@ def stream_stage_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The KPI table after the incremental refresh has drained the captures."""
-    wh = _seeded(spark, folder, "incremental", (VEHICLE_RESPONSES, ROUTE_RESPONSES, POSITIONS))
+    wh = seeded_warehouse(spark, folder, "incremental", (VEHICLE_RESPONSES, ROUTE_RESPONSES, POSITIONS))
     feed, checkpoint = wh.path("feed", "captures"), wh.path("checkpoints", "incremental")
     spans = spans_by_day(read_input(spark, folder, CAPTURES), "captured_at")
     _in_two_waves(spans, _capture_writer(spark, feed),
