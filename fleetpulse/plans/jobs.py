@@ -18,9 +18,8 @@ from fleetpulse.operators import audits, reports, routes, speeds, staging
 from fleetpulse.plans import refresh
 from fleetpulse.plans.dashboard import dashboard_panel_rows
 from fleetpulse.plans.warehouse import (
-    Warehouse, append, create_if_absent, ensure_layers, read_envelopes, shared_scratch, write_load,
+    Warehouse, append, ensure_layers, read_envelopes, shared_scratch, write_load,
 )
-from fleetpulse.schemas import POSITION
 from fleetpulse.sources import CAPTURES, POSITIONS, ROUTE_RESPONSES, VEHICLE_RESPONSES, read_input
 
 
@@ -38,7 +37,6 @@ def seeded_warehouse(spark: SparkSession, folder: str, label: str, tables: tuple
                POSITIONS: wh.vehicle_positions}
     for name in tables:
         if name == POSITIONS:
-            create_if_absent(spark, wh.vehicle_positions, POSITION)
             append(spark, read_input(spark, folder, name), targets[name])
         else:
             write_load(spark, read_input(spark, folder, name), targets[name], "stored")

@@ -17,10 +17,10 @@ from fleetpulse.operators.landing import ROUTES_ENDPOINT, VEHICLES_ENDPOINT, env
 from fleetpulse.operators.routes import route_dimension_skip_failed, stage_route_dimension
 from fleetpulse.operators.staging import dedupe_keyed, new_vehicle_positions, parse_vehicle_positions
 from fleetpulse.plans.warehouse import (
-    LOAD_COLUMN, Warehouse, append, create_if_absent, ensure_layers, ensure_namespace, loads_of, new_load_id,
-    read_envelopes, record_loads, replace, write_load,
+    LOAD_COLUMN, Warehouse, append, ensure_layers, loads_of, new_load_id, open_table, read_envelopes,
+    record_loads, replace, write_load,
 )
-from fleetpulse.schemas import ENVELOPE_COLUMNS, POSITION, POSITION_COLUMNS
+from fleetpulse.schemas import ENVELOPE_COLUMNS
 
 
 @dataclass
@@ -59,16 +59,13 @@ def insert_new_positions(spark: SparkSession, warehouse: Warehouse, envelopes: D
     """Insert-only merge of the envelopes' staged positions; rows inserted.
 
     The positions table is created with its declared schema on the first
-    run. Keys already stored (NULL matching NULL) are never updated, so a
-    second run over the same envelopes inserts nothing.
+    run (or re-attached from its folder). Keys already stored (NULL matching
+    NULL) are never updated, so a second run over the same envelopes
+    inserts nothing; against an empty table the anti join is trivial.
     """
-    ensure_namespace(spark, warehouse, warehouse.stage)
-    created = create_if_absent(spark, warehouse.vehicle_positions, POSITION)
+    ensure_layers(spark, warehouse)
     staged = dedupe_keyed(parse_vehicle_positions(envelopes.select(*ENVELOPE_COLUMNS)))
-    if created:
-        rows = staged.select(*POSITION_COLUMNS)
-    else:
-        rows = new_vehicle_positions(staged, spark.table(warehouse.vehicle_positions))
+    rows = new_vehicle_positions(staged, spark.table(warehouse.vehicle_positions))
     return append(spark, rows, warehouse.vehicle_positions)
 
 
@@ -82,12 +79,12 @@ def stage_vehicle_positions(spark: SparkSession, warehouse: Warehouse, full: boo
     filter on the load partition column prunes the scan to them. With
     full=True, or on a first run, every load is staged.
     """
+    ensure_layers(spark, warehouse)
     raw = warehouse.vehicle_responses
     landed = loads_of(spark, warehouse.raw_loads, raw)
-    incremental = (not full and spark.catalog.tableExists(warehouse.vehicle_positions)
-                   and spark.catalog.tableExists(warehouse.staged_loads))
-    if incremental:
-        pending = landed.join(loads_of(spark, warehouse.staged_loads, raw), LOAD_COLUMN, "left_anti")
+    staged_before = loads_of(spark, warehouse.staged_loads, raw)
+    if not full and staged_before.limit(1).count() > 0:
+        pending = landed.join(staged_before, LOAD_COLUMN, "left_anti")
         # Bounded: one id per load landed since the last staging.
         load_ids = sorted(r[0] for r in pending.collect())
         if not load_ids:
@@ -104,17 +101,18 @@ def stage_vehicle_positions(spark: SparkSession, warehouse: Warehouse, full: boo
 
 def stage_routes(spark: SparkSession, warehouse: Warehouse, skip_failed: bool = False) -> int:
     """Replace the route dimension from the raw route history."""
-    ensure_namespace(spark, warehouse, warehouse.stage)
+    ensure_layers(spark, warehouse)
     envelopes = read_envelopes(spark, warehouse.route_responses)
     dimension = route_dimension_skip_failed(envelopes) if skip_failed else stage_route_dimension(envelopes)
-    return replace(dimension, warehouse.route_dimension)
+    return replace(dimension, warehouse.route_dimension, warehouse.location_of(warehouse.route_dimension))
 
 
 def build_route_performance(spark: SparkSession, warehouse: Warehouse) -> int:
     """Replace the KPI table from the stored positions and dimension."""
-    ensure_namespace(spark, warehouse, warehouse.gold)
-    kpis = route_performance(spark.table(warehouse.vehicle_positions), spark.table(warehouse.route_dimension))
-    return replace(kpis, warehouse.route_performance)
+    ensure_layers(spark, warehouse)
+    dimension = open_table(spark, warehouse.route_dimension, warehouse.location_of(warehouse.route_dimension))
+    kpis = route_performance(spark.table(warehouse.vehicle_positions), dimension)
+    return replace(kpis, warehouse.route_performance, warehouse.location_of(warehouse.route_performance))
 
 
 def refresh_batch(spark: SparkSession, warehouse: Warehouse, captures: DataFrame,

@@ -95,6 +95,15 @@ class Warehouse:
     def location(self, namespace: str) -> str:
         return f"{self.root}/{namespace}"
 
+    def location_of(self, table: str) -> str:
+        """Storage folder of a table: root/namespace/name.
+
+        Every table is external at this folder, so a later session (or a
+        catalog that forgot the table) re-attaches the same data.
+        """
+        namespace, name = table.split(".", 1)
+        return f"{self.root}/{namespace}/{name}"
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
@@ -104,11 +113,15 @@ def ensure_namespace(spark: SparkSession, warehouse: Warehouse, namespace: str)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{warehouse.location(namespace)}'")
 
 
-def create_if_absent(spark: SparkSession, table: str, schema: T.StructType) -> bool:
-    """Create an empty Parquet table with the declared schema; True if created."""
+def create_if_absent(spark: SparkSession, table: str, schema: T.StructType, location: str) -> bool:
+    """Register a Parquet table with the declared schema at location.
+
+    Files already at location are attached, not replaced. True if the table
+    was not registered before.
+    """
     if spark.catalog.tableExists(table):
         return False
-    spark.catalog.createTable(table, source="parquet", schema=schema)
+    spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
     return True
 
 
@@ -135,9 +148,30 @@ def append(spark: SparkSession, df: DataFrame, table: str) -> int:
     return _write_counted(aligned, lambda d: d.write.insertInto(table))
 
 
-def replace(df: DataFrame, table: str) -> int:
-    """Replace table's data and schema with df."""
-    return _write_counted(df, lambda d: d.write.mode("overwrite").format("parquet").saveAsTable(table))
+def replace(df: DataFrame, table: str, location: str) -> int:
+    """Replace table's data and schema with df, at location."""
+    return _write_counted(
+        df, lambda d: d.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(table))
+
+
+def refresh_tables(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Drop this session's cached file listings of the warehouse tables.
+
+    Another session, such as a stream's micro-batches, may have written
+    them; a reader in a long-running session refreshes before it reads.
+    """
+    for table in (warehouse.vehicle_responses, warehouse.route_responses, warehouse.raw_loads,
+                  warehouse.vehicle_positions, warehouse.staged_loads, warehouse.route_dimension,
+                  warehouse.route_performance):
+        if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
+
+
+def open_table(spark: SparkSession, table: str, location: str) -> DataFrame:
+    """A table by name, or by its folder when the catalog does not know it."""
+    if spark.catalog.tableExists(table):
+        return spark.table(table)
+    return spark.read.parquet(location)
 
 
 TABLE_SCHEMAS = {
@@ -152,7 +186,7 @@ TABLE_SCHEMAS = {
 LOAD_COLUMN = "load_id"
 
 
-def create_raw_if_absent(spark: SparkSession, table: str) -> bool:
+def create_raw_if_absent(spark: SparkSession, table: str, location: str) -> bool:
     """Create a raw envelope table, partitioned by load, if absent.
 
     load_id is a storage-only column: every load (a batch landing or one
@@ -163,7 +197,15 @@ def create_raw_if_absent(spark: SparkSession, table: str) -> bool:
     if spark.catalog.tableExists(table):
         return False
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ENVELOPE.fields)
-    spark.sql(f"CREATE TABLE {table} ({cols}, {LOAD_COLUMN} string) USING parquet PARTITIONED BY ({LOAD_COLUMN})")
+    spark.sql(f"CREATE TABLE {table} ({cols}, {LOAD_COLUMN} string) USING parquet "
+              f"PARTITIONED BY ({LOAD_COLUMN}) LOCATION '{location}'")
+    # Loads already stored at the location become partitions of the new entry;
+    # a new table has no folder yet, and nothing to recover.
+    try:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    except Exception as err:
+        if "FileNotFoundException" not in str(err) and "does not exist" not in str(err):
+            raise
     return True
 
 
@@ -184,10 +226,18 @@ def write_load(spark: SparkSession, envelopes: DataFrame, table: str, load_id: s
     finally:
         session.catalog.dropTempView(view)
     rows = session.table(table).filter(F.col(LOAD_COLUMN) == load_id).count()
-    record_loads(session, ledger_for(table), table, [(load_id, rows)])
+    ledger = ledger_for(table)
+    create_if_absent(session, ledger, LEDGER, _sibling_location(session, table, "loads"))
+    record_loads(session, ledger, table, [(load_id, rows)])
     return rows
 
 
+def _sibling_location(spark: SparkSession, table: str, name: str) -> str:
+    """Folder of a table named name in the same namespace folder as table."""
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").first()[1]
+    return f"{location.rstrip('/').rsplit('/', 1)[0]}/{name}"
+
+
 LEDGER = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField(LOAD_COLUMN, T.StringType()),
@@ -201,12 +251,11 @@ def ledger_for(table: str) -> str:
 
 
 def record_loads(spark: SparkSession, ledger: str, table: str, loads: list[tuple[str, int]]) -> None:
-    """Note loads (load id, rows) of table in a ledger, creating it if absent.
+    """Note loads (load id, rows) of table in a ledger.
 
     A ledger holds one small row per load. A load noted twice, as after a
     replay, is read back once.
     """
-    create_if_absent(spark, ledger, LEDGER)
     spark.createDataFrame([(table, load_id, int(rows)) for load_id, rows in loads], LEDGER).write.insertInto(ledger)
 
 
@@ -231,8 +280,12 @@ def new_load_id(kind: str) -> str:
 
 
 def ensure_layers(spark: SparkSession, warehouse: Warehouse) -> None:
-    """Create the three namespaces and both raw tables if absent."""
+    """Create the three namespaces, and register the appended tables and
+    ledgers (attaching data already stored at their folders)."""
     for namespace in (warehouse.raw, warehouse.stage, warehouse.gold):
         ensure_namespace(spark, warehouse, namespace)
-    create_raw_if_absent(spark, warehouse.vehicle_responses)
-    create_raw_if_absent(spark, warehouse.route_responses)
+    for table in (warehouse.vehicle_responses, warehouse.route_responses):
+        create_raw_if_absent(spark, table, warehouse.location_of(table))
+    for table, schema in ((warehouse.raw_loads, LEDGER), (warehouse.staged_loads, LEDGER),
+                          (warehouse.vehicle_positions, POSITION)):
+        create_if_absent(spark, table, schema, warehouse.location_of(table))

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.plans.jobs import seeded_warehouse
-from fleetpulse.plans.warehouse import Warehouse, ensure_layers, read_envelopes, write_load
+from fleetpulse.plans.warehouse import Warehouse, ensure_layers, read_envelopes, refresh_tables, write_load
 from fleetpulse.schemas import CAPTURE
 from fleetpulse.sources import CAPTURES, POSITIONS, ROUTE_RESPONSES, VEHICLE_RESPONSES, read_input
 from fleetpulse.streaming.feed import deliver, spans_by_day
@@ -49,6 +49,7 @@ def stream_land_responses(spark: SparkSession, folder: str) -> DataFrame:
     spans = spans_by_day(read_input(spark, folder, CAPTURES), "captured_at")
     _in_two_waves(spans, _capture_writer(spark, feed),
                   lambda: start_capture_landing(spark, wh, feed, checkpoint).awaitTermination())
+    refresh_tables(spark, wh)
     return reduce(DataFrame.unionByName, [read_envelopes(spark, wh.vehicle_responses),
                                           read_envelopes(spark, wh.route_responses)])
 
@@ -63,6 +64,7 @@ def stream_stage_positions(spark: SparkSession, folder: str) -> DataFrame:
         write_load(spark, span, wh.vehicle_responses, f"day-{i:05d}")
 
     _in_two_waves(spans, write, lambda: start_position_staging(spark, wh, checkpoint).awaitTermination())
+    refresh_tables(spark, wh)
     return spark.table(wh.vehicle_positions)
 
 
@@ -73,4 +75,5 @@ def refresh_incremental(spark: SparkSession, folder: str) -> DataFrame:
     spans = spans_by_day(read_input(spark, folder, CAPTURES), "captured_at")
     _in_two_waves(spans, _capture_writer(spark, feed),
                   lambda: start_incremental_refresh(spark, wh, feed, checkpoint).awaitTermination())
+    refresh_tables(spark, wh)
     return spark.table(wh.route_performance)

@@ -17,17 +17,17 @@ def feed_time(ts: datetime) -> str:
     return ts.strftime("%Y%m%d %H:%M")
 
 
+# Marks a field left out of a made-up vehicle element.
+ABSENT = object()
+
+
 def vehicle(vid, ts, rt, pdist, dly, **extra) -> dict:
     """One made-up vehicle element as the feed sends it."""
     element = {"vid": vid, "tmstmp": feed_time(ts) if isinstance(ts, datetime) else ts, "lat": "41.88",
                "lon": "-87.63", "hdg": "90", "rt": rt, "des": f"To {rt}", "pdist": pdist, "dly": dly,
                "tatripid": "T1", "tablockid": "B1", "zone": ""}
     element.update(extra)
-    return {k: v for k, v in element.items() if v is not _ABSENT}
-
-
-_ABSENT = object()
-ABSENT = _ABSENT
+    return {k: v for k, v in element.items() if v is not ABSENT}
 
 
 def vehicles_body(*elements) -> str:

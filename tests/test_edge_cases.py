@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators import kpis, landing, reports, routes, staging
 from fleetpulse.operators.speeds import vehicle_speeds
 from tests.builders import (
-    ABSENT, at, captures, envelopes, positions, routes_body, vehicle, vehicles_body,
+    at, captures, envelopes, positions, routes_body, vehicle, vehicles_body,
 )
 
 

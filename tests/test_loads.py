@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.plans import refresh
-from fleetpulse.plans.warehouse import Warehouse, append, create_if_absent, ensure_layers, read_envelopes, write_load
-from fleetpulse.schemas import POSITION
+from fleetpulse.plans.warehouse import Warehouse, append, ensure_layers, read_envelopes, write_load
 from tests.builders import (
     at, captures, envelopes, hand_worked_route_envelopes, hand_worked_vehicle_envelopes, positions, vehicle,
     vehicles_body,
@@ -36,7 +35,6 @@ def test_null_keys_stored_once(spark, warehouse):
 
 
 def test_stored_key_keeps_its_values(spark, warehouse):
-    create_if_absent(spark, warehouse.vehicle_positions, POSITION)
     append(spark, positions(spark, [{"ingested_at": at("07:00"), "vehicle_id": "V1",
                                      "vehicle_timestamp": at("08:05"), "pattern_dist_ft": 1.0}]),
            warehouse.vehicle_positions)
@@ -76,7 +74,6 @@ def test_refresh_counts(spark, warehouse):
 
 
 def test_append_accepts_new_columns(spark, warehouse):
-    create_if_absent(spark, warehouse.vehicle_positions, POSITION)
     extra = positions(spark, [{"ingested_at": at("08:00"), "vehicle_id": "Z"}]).withColumn("note", F.lit("x"))
     assert append(spark, extra, warehouse.vehicle_positions) == 1
     assert "note" in spark.table(warehouse.vehicle_positions).columns
@@ -112,3 +109,19 @@ def test_incremental_staging_prunes_to_new_loads(spark, warehouse):
         pruned.explain("formatted")
     partition_filters = [line for line in out.getvalue().splitlines() if "PartitionFilters" in line]
     assert partition_filters and all("load_id" in line and "new" in line for line in partition_filters)
+
+
+def test_tables_survive_a_forgetful_catalog(spark, warehouse):
+    """A later session without the catalog entries re-attaches the stored data."""
+    write_load(spark, hand_worked_vehicle_envelopes(spark), warehouse.vehicle_responses, "stored")
+    write_load(spark, hand_worked_route_envelopes(spark), warehouse.route_responses, "stored")
+    first = refresh.refresh_batch(spark, warehouse, captures(spark, []))
+    before = sorted(map(tuple, spark.table(warehouse.route_performance).collect()))
+    for table in (warehouse.vehicle_responses, warehouse.route_responses, warehouse.raw_loads,
+                  warehouse.vehicle_positions, warehouse.staged_loads, warehouse.route_dimension,
+                  warehouse.route_performance):
+        spark.sql(f"DROP TABLE {table}")
+    again = refresh.refresh_batch(spark, warehouse, captures(spark, []))
+    assert first.vehicle_positions == 10 and again.vehicle_positions == 0
+    assert spark.table(warehouse.vehicle_positions).count() == 10
+    assert sorted(map(tuple, spark.table(warehouse.route_performance).collect())) == before

@@ -4,7 +4,6 @@ import random
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetpulse.operators.speeds import vehicle_speeds, with_previous_reading, with_previous_reading_plain, with_speed
 from fleetpulse.sources import POSITIONS, read_input

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from fleetpulse.plans.warehouse import Warehouse, ensure_layers, read_envelopes
+from fleetpulse.plans.warehouse import Warehouse, ensure_layers, read_envelopes, refresh_tables
 from fleetpulse.schemas import CAPTURE
 from fleetpulse.streaming.landing import batch_load_id, land_capture_batch, start_capture_landing
 from fleetpulse.streaming.staging import start_position_staging
@@ -26,10 +26,12 @@ def test_landing_stream_restarts_without_loss_or_copies(spark):
     _captures(spark, 0).write.mode("append").parquet(feed)
     start_capture_landing(spark, wh, feed, checkpoint).awaitTermination()
     start_capture_landing(spark, wh, feed, checkpoint).awaitTermination()
+    refresh_tables(spark, wh)
     assert read_envelopes(spark, wh.vehicle_responses).count() == 1
     _captures(spark, 5).write.mode("append").parquet(feed)
     _captures(spark, 10).write.mode("append").parquet(feed)
     start_capture_landing(spark, wh, feed, checkpoint).awaitTermination()
+    refresh_tables(spark, wh)
     assert read_envelopes(spark, wh.vehicle_responses).count() == 3
     assert read_envelopes(spark, wh.route_responses).count() == 3
 
@@ -53,6 +55,7 @@ def test_staging_stream_matches_batch_and_ignores_replays(spark):
     write_load(spark, envelopes.filter(F.col("ingested_at") >= at("08:30")), wh.vehicle_responses, "b")
     start_position_staging(spark, wh, checkpoint).awaitTermination()
     start_position_staging(spark, wh, checkpoint).awaitTermination()
+    refresh_tables(spark, wh)
     stored = spark.table(wh.vehicle_positions)
     assert stored.count() == 10
     assert stored.filter("pattern_dist_ft = 9999").count() == 0
