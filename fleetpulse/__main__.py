@@ -73,7 +73,8 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
 
     run = sub.add_parser("refresh", help="land captures, stage, rebuild routes and KPIs")
-    run.add_argument("--captures", required=True, help="folder of capture files")
+    run.add_argument("--captures", required=True,
+                     help="capture files of this run; every capture given is landed (use the stream to track files)")
     run.add_argument("--format", default="parquet", help="capture file format (parquet or json)")
     run.add_argument("--skip-failed-routes", action="store_true")
     run.add_argument("--full", action="store_true", help="restage the whole raw history")
