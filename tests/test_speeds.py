@@ -4,6 +4,8 @@ import random
 from datetime import timedelta
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from fleetpulse.operators.speeds import vehicle_speeds, with_previous_reading, with_previous_reading_plain, with_speed
 from fleetpulse.sources import POSITIONS, read_input
@@ -67,3 +69,25 @@ def test_plan_shape(spark):
     # The carried rows read only readings without an id or a time.
     assert sum("Or(IsNull(vehicle_id),IsNull(vehicle_timestamp))" in s for s in scans) == 1
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+_reading = st.fixed_dictionaries({
+    "vehicle_id": st.sampled_from([None, "A", "B"]),
+    "minute": st.one_of(st.none(), st.integers(0, 400)),
+    "ingest_offset": st.integers(0, 600),
+    "pattern_dist_ft": st.one_of(st.none(), st.sampled_from([0.0, 100.0, 100.0, 2500.0, 7000.0])),
+})
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(readings=st.lists(_reading, min_size=1, max_size=40), segment_seconds=st.sampled_from([60, 1800, 3600]))
+def test_segmented_lag_property(spark, readings, segment_seconds):
+    rows = []
+    for r in readings:
+        minute = r["minute"]
+        ts = None if minute is None else at("00:00") + timedelta(minutes=minute)
+        ingested = at("00:00") + timedelta(minutes=(minute or 0) + r["ingest_offset"])
+        rows.append({"ingested_at": ingested, "vehicle_id": r["vehicle_id"], "vehicle_timestamp": ts,
+                     "pattern_dist_ft": r["pattern_dist_ft"]})
+    pos = positions(spark, rows)
+    assert _rows(with_previous_reading(pos, segment_seconds)) == _rows(with_previous_reading_plain(pos))
