@@ -41,17 +41,9 @@ def start_position_staging(spark: SparkSession, warehouse: Warehouse, checkpoint
     def process(batch: DataFrame, batch_id: int) -> None:
         insert_new_positions(batch.sparkSession, warehouse, batch)
 
-    location = table_location(spark, warehouse.vehicle_responses)
+    location = warehouse.location_of(warehouse.vehicle_responses)
     writer = read_envelope_stream(spark, location, files_per_batch).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start()
 
-
-def table_location(spark: SparkSession, table: str) -> str:
-    """Storage location of a catalog table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    for row in rows:
-        if row[0] == "Location":
-            return row[1]
-    raise ValueError(f"no location for table {table}")
