@@ -54,6 +54,8 @@ def _report(spark: SparkSession, wh: Warehouse, name: str):
         return reports.route_listing(open_table(spark, wh.route_dimension, wh.location_of(wh.route_dimension)))
     if name == "ingest_latency":
         return audits.ingest_latency(spark.table(wh.vehicle_positions))
+    if name == "vehicle_route_changes":
+        return audits.vehicle_route_changes(spark.table(wh.vehicle_positions))
     if name == "feed_failure_rate":
         return audits.feed_failure_rate(read_envelopes(spark, wh.vehicle_responses),
                                         read_envelopes(spark, wh.route_responses))
@@ -61,7 +63,7 @@ def _report(spark: SparkSession, wh: Warehouse, name: str):
 
 
 REPORTS = sorted([*KPI_REPORTS, "ingest_summary", "route_snapshot_audit", "route_profile", "route_listing",
-                  "ingest_latency", "feed_failure_rate"])
+                  "ingest_latency", "feed_failure_rate", "vehicle_route_changes"])
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -1,8 +1,9 @@
-"""Feed-health audits: how late readings arrive and how often calls fail.
+"""Feed-health audits: how late readings arrive, how often calls fail, and
+how often buses change route between readings.
 
-Both read the stored tables only and aggregate per hour with partial
-(map-side) aggregation, so their cost grows with the data but a busy hour
-or endpoint never piles up in one task.
+All read the stored tables only and aggregate per hour with partial
+(map-side) aggregation, so their cost grows with the data but a busy hour,
+endpoint or route never piles up in one task.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import epoch_seconds, half_up_ratio_tenths, hour_start
 from fleetpulse.functions.payload import ROUTE_PATH, VEHICLE_PATH
+from fleetpulse.operators.speeds import DEFAULT_SEGMENT_SECONDS, with_previous_reading
 
 # The feed reports vehicle times as its local wall-clock time (US Central).
 FEED_ZONE = "America/Chicago"
@@ -90,3 +92,28 @@ def feed_failure_rate(*envelope_tables: DataFrame) -> DataFrame:
         "endpoint", "hour", "envelopes", "failed_calls", "no_data_calls",
         half_up_ratio_tenths(F.col("failed_calls"), F.col("envelopes")).alias("failure_rate_pct"),
     ).orderBy("endpoint", "hour")
+
+
+def vehicle_route_changes(positions: DataFrame, segment_seconds: int = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
+    """Route changes between a vehicle's consecutive readings, per hour.
+
+    The speed derivation deliberately lags across routes (a bus changing
+    route between shifts keeps its distance history); this audit shows how
+    often that happens. One row per (hour of the later reading, from_route,
+    to_route) with changes (readings whose previous reading of the same
+    vehicle was on another route) and vehicles (distinct vehicles making
+    that change). Only identified vehicles count: NULL ids stand for many
+    different buses. The lag is the segmented one of the speed derivation,
+    with the route as the final tie-breaker.
+    """
+    identified = positions.filter(F.col("vehicle_id").isNotNull()).select(
+        "vehicle_id", "vehicle_timestamp", "ingested_at", "pattern_dist_ft", "route")
+    lagged = with_previous_reading(identified, segment_seconds, extra=("route",))
+    changed = lagged.filter(
+        F.col("route").isNotNull() & F.col("previous_route").isNotNull() & (F.col("route") != F.col("previous_route")))
+    return (
+        changed.groupBy(hour_start(F.col("vehicle_timestamp")).alias("hour"),
+                        F.col("previous_route").alias("from_route"), F.col("route").alias("to_route"))
+        .agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("vehicle_id").alias("vehicles"))
+        .orderBy(F.col("hour").asc_nulls_first(), "from_route", "to_route")
+    )

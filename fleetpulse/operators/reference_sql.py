@@ -438,3 +438,17 @@ SELECT endpoint, hour, count(*) AS envelopes, count(*) FILTER (WHERE NOT ok) AS
        CAST((2000 * count(*) FILTER (WHERE NOT ok) + count(*)) // (2 * count(*)) AS DOUBLE) / 10 AS failure_rate_pct
 FROM flagged GROUP BY endpoint, hour ORDER BY endpoint, hour
 """
+
+VEHICLE_ROUTE_CHANGES_SQL = """
+WITH lagged AS (
+    SELECT *, lag(route) OVER (PARTITION BY vehicle_id
+                               ORDER BY vehicle_timestamp NULLS FIRST, ingested_at NULLS FIRST,
+                                        pattern_dist_ft NULLS FIRST, route NULLS FIRST) AS previous_route
+    FROM vehicle_positions WHERE vehicle_id IS NOT NULL
+)
+SELECT to_timestamp(floor(epoch(vehicle_timestamp) / 3600) * 3600) AS hour, previous_route AS from_route,
+       route AS to_route, count(*) AS changes, count(DISTINCT vehicle_id) AS vehicles
+FROM lagged
+WHERE route IS NOT NULL AND previous_route IS NOT NULL AND route <> previous_route
+GROUP BY ALL ORDER BY hour NULLS FIRST, from_route, to_route
+"""

@@ -40,8 +40,13 @@ _FIRST_SEGMENT = -(2 ** 63)
 _TS, _ING, _DIST, _VID = "vehicle_timestamp", "ingested_at", "pattern_dist_ft", "vehicle_id"
 
 
-def _reading_order() -> list[Column]:
-    return [F.col(_TS).asc_nulls_first(), F.col(_ING).asc_nulls_first(), F.col(_DIST).asc_nulls_first()]
+def _order_columns(extra: tuple[str, ...] = ()) -> list[str]:
+    """Reading order within a vehicle; extra columns only break exact ties."""
+    return [_TS, _ING, _DIST, *extra]
+
+
+def _reading_order(extra: tuple[str, ...] = ()) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in _order_columns(extra)]
 
 
 def _with_segment(df: DataFrame, segment_seconds: int) -> DataFrame:
@@ -60,22 +65,22 @@ def _with_segment(df: DataFrame, segment_seconds: int) -> DataFrame:
                                                                  .otherwise(span))
 
 
-def _carried_rows(positions: DataFrame, segment_seconds: int) -> DataFrame:
+def _carried_rows(positions: DataFrame, segment_seconds: int, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per segment that follows a cut segment, holding the last
-    reading (timestamp and distance) before it."""
-    unbounded = positions.filter(F.col(_VID).isNull() | F.col(_TS).isNull()).select(_VID, _TS, _ING, _DIST)
-    last = F.max(
-        F.struct(
-            F.col(_TS).isNotNull().alias("has_ts"), F.col(_TS).alias("ts"), F.col(_ING).isNotNull().alias("has_ing"),
-            F.col(_ING).alias("ing"), F.col(_DIST).isNotNull().alias("has_dist"), F.col(_DIST).alias("dist"),
-        )
-    )
+    reading (its order columns) before it."""
+    order = _order_columns(extra)
+    unbounded = positions.filter(F.col(_VID).isNull() | F.col(_TS).isNull()).select(_VID, *order)
+    fields = []
+    for i, name in enumerate(order):
+        fields += [F.col(name).isNotNull().alias(f"h{i}"), F.col(name).alias(f"v{i}")]
+    last = F.max(F.struct(*fields))
     tails = _with_segment(unbounded, segment_seconds).groupBy(_VID, "_tier", "_seg").agg(last.alias("last"))
     by_vehicle = Window.partitionBy(_VID).orderBy(F.col("_tier").asc(), F.col("_seg").asc())
     next_tier = F.lead("_tier").over(by_vehicle)
     next_seg = F.lead("_seg").over(by_vehicle)
     # After an identified vehicle's last untimed segment come its timed readings, segment 0 of tier 1.
     to_timed = F.col(_VID).isNotNull() & (F.col("_tier") == 0)
+    carried = [F.col("last")[f"v{i}"].alias(name) for i, name in enumerate(order) if name != _ING]
     return (
         tails.select(_VID, "_tier", "_seg", "last", next_tier.alias("_next_tier"), next_seg.alias("_next_seg"))
         .select(
@@ -83,33 +88,38 @@ def _carried_rows(positions: DataFrame, segment_seconds: int) -> DataFrame:
             F.when(F.col("_next_tier").isNotNull(), F.col("_next_tier")).when(to_timed, F.lit(1)).alias("_tier"),
             F.when(F.col("_next_tier").isNotNull(), F.col("_next_seg")).when(to_timed, F.lit(0).cast("long"))
             .alias("_seg"),
-            F.col("last")["ts"].alias(_TS),
-            F.col("last")["dist"].alias(_DIST),
+            *carried,
             F.lit(True).alias("_carried"),
         )
         .filter(F.col("_tier").isNotNull())
     )
 
 
-def with_previous_reading(positions: DataFrame, segment_seconds: int = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
-    """positions plus previous_dist_ft and previous_timestamp of the same vehicle."""
+def with_previous_reading(positions: DataFrame, segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
+                          extra: tuple[str, ...] = ()) -> DataFrame:
+    """positions plus previous_dist_ft and previous_timestamp of the same vehicle.
+
+    Each column named in extra also orders exact ties and is lagged as
+    previous_<column>.
+    """
     data = _with_segment(positions, segment_seconds).withColumn("_carried", F.lit(False))
-    rows = data.unionByName(_carried_rows(positions, segment_seconds), allowMissingColumns=True)
-    in_segment = Window.partitionBy(_VID, "_tier", "_seg").orderBy(F.col("_carried").desc(), *_reading_order())
-    return (
-        rows.withColumn("previous_dist_ft", F.lag(_DIST).over(in_segment))
-        .withColumn("previous_timestamp", F.lag(_TS).over(in_segment))
-        .filter(~F.col("_carried"))
-        .drop("_tier", "_seg", "_carried")
-    )
+    rows = data.unionByName(_carried_rows(positions, segment_seconds, extra), allowMissingColumns=True)
+    in_segment = Window.partitionBy(_VID, "_tier", "_seg").orderBy(F.col("_carried").desc(), *_reading_order(extra))
+    rows = rows.withColumn("previous_dist_ft", F.lag(_DIST).over(in_segment)).withColumn(
+        "previous_timestamp", F.lag(_TS).over(in_segment))
+    for name in extra:
+        rows = rows.withColumn(f"previous_{name}", F.lag(name).over(in_segment))
+    return rows.filter(~F.col("_carried")).drop("_tier", "_seg", "_carried")
 
 
-def with_previous_reading_plain(positions: DataFrame) -> DataFrame:
+def with_previous_reading_plain(positions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The same lag as one window per vehicle; the reference for tests."""
-    w = Window.partitionBy(_VID).orderBy(*_reading_order())
-    return positions.withColumn("previous_dist_ft", F.lag(_DIST).over(w)).withColumn(
-        "previous_timestamp", F.lag(_TS).over(w)
-    )
+    w = Window.partitionBy(_VID).orderBy(*_reading_order(extra))
+    rows = positions.withColumn("previous_dist_ft", F.lag(_DIST).over(w)).withColumn(
+        "previous_timestamp", F.lag(_TS).over(w))
+    for name in extra:
+        rows = rows.withColumn(f"previous_{name}", F.lag(name).over(w))
+    return rows
 
 
 def with_speed(df: DataFrame) -> DataFrame:

@@ -264,3 +264,8 @@ def feed_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Failed and data-less responses per endpoint and hour, across both raw tables."""
     return audits.feed_failure_rate(read_input(spark, folder, VEHICLE_RESPONSES),
                                     read_input(spark, folder, ROUTE_RESPONSES))
+
+
+def vehicle_route_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Route changes between consecutive readings of stored positions, per hour."""
+    return audits.vehicle_route_changes(read_input(spark, folder, POSITIONS))

@@ -91,3 +91,11 @@ def test_segmented_lag_property(spark, readings, segment_seconds):
                      "pattern_dist_ft": r["pattern_dist_ft"]})
     pos = positions(spark, rows)
     assert _rows(with_previous_reading(pos, segment_seconds)) == _rows(with_previous_reading_plain(pos))
+
+
+def test_carried_extra_column_equals_plain(spark):
+    pos = _hot_positions(spark, seed=11, n=1500)
+    cols = [*COLS, "route", "previous_route"]
+    got = sorted(map(tuple, with_previous_reading(pos, 900, extra=("route",)).select(*cols).collect()), key=repr)
+    want = sorted(map(tuple, with_previous_reading_plain(pos, extra=("route",)).select(*cols).collect()), key=repr)
+    assert got == want
