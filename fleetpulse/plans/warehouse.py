@@ -1,9 +1,11 @@
 """Layered tables on shared storage, and the writes the pipeline makes.
 
 Three namespaces hold five tables: raw (vehicle_responses, route_responses,
-append-only), stage (vehicle_positions, insert-only; route_dimension,
-replaced) and gold (route_performance, replaced). Tables are Parquet
-catalog tables whose namespaces live under one root on shared storage.
+append-only, one partition per load), stage (vehicle_positions,
+insert-only; route_dimension, replaced) and gold (route_performance,
+replaced), plus two small ledgers of loads landed and loads staged. Tables
+are external Parquet catalog tables at fixed folders under one root on
+shared storage, so each run re-attaches them.
 
 Parquet has no transaction log, so an append or a replace is atomic per job
 commit but not isolated from concurrent readers, and the insert-only merge
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpulse.schemas import ENVELOPE, ENVELOPE_COLUMNS, KPI, POSITION, ROUTE_DIMENSION
+from fleetpulse.schemas import ENVELOPE, ENVELOPE_COLUMNS, POSITION
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -32,13 +34,14 @@ def shared_scratch(spark: SparkSession) -> str:
     directory). Only when neither is set, as in a local session, a fresh
     local folder is made and registered as the checkpoint directory.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="fleetpulse-")
         spark.conf.set(CHECKPOINT_DIR_KEY, configured)
-        spark.sparkContext.setCheckpointDir(configured)
+    if not context.getCheckpointDir():
+        # DataFrame.checkpoint() writes to the context's directory: the same folder.
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
@@ -174,15 +177,6 @@ def open_table(spark: SparkSession, table: str, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
-TABLE_SCHEMAS = {
-    "vehicle_responses": ENVELOPE,
-    "route_responses": ENVELOPE,
-    "vehicle_positions": POSITION,
-    "route_dimension": ROUTE_DIMENSION,
-    "route_performance": KPI,
-}
-
-
 LOAD_COLUMN = "load_id"
 
 
