@@ -57,7 +57,7 @@ deduped AS (
     SELECT {cols} FROM parsed
     QUALIFY row_number() OVER (
         PARTITION BY vehicle_id, vehicle_timestamp
-        ORDER BY ingested_at, destination NULLS LAST, latitude NULLS LAST, longitude NULLS LAST,
+        ORDER BY ingested_at, route NULLS LAST, destination NULLS LAST, latitude NULLS LAST, longitude NULLS LAST,
                  heading_degrees NULLS LAST, speed_mph NULLS LAST, pattern_dist_ft NULLS LAST,
                  is_delayed NULLS LAST, trip_id NULLS LAST, block_id NULLS LAST, zone NULLS LAST) = 1
 )""".format(cols=_POSITION_COLS)
@@ -385,7 +385,7 @@ c_deduped AS (
     SELECT * FROM c_parsed
     QUALIFY row_number() OVER (
         PARTITION BY vehicle_id, vehicle_timestamp
-        ORDER BY ingested_at, destination NULLS LAST, latitude NULLS LAST, longitude NULLS LAST,
+        ORDER BY ingested_at, route NULLS LAST, destination NULLS LAST, latitude NULLS LAST, longitude NULLS LAST,
                  heading_degrees NULLS LAST, speed_mph NULLS LAST, pattern_dist_ft NULLS LAST,
                  is_delayed NULLS LAST, trip_id NULLS LAST, block_id NULLS LAST, zone NULLS LAST) = 1
 ),

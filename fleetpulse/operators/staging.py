@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import null_safe_key_columns, parse_feed_time, vehicle_elements, with_null_safe_key
@@ -51,30 +51,31 @@ def parse_vehicle_positions(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _survivor_rank() -> list[Column]:
-    """Sort fields that pick the surviving copy of a key.
+def _survivor_order() -> list[Column]:
+    """Order that puts the surviving copy of a key first.
 
     Earliest ingested_at first, then the other columns in table order, each
-    ascending with NULLs last (a NULL flag ahead of each value).
+    ascending with NULLs last.
     """
-    fields = []
-    for i, name in enumerate(c for c in POSITION_COLUMNS if c not in POSITION_KEY):
-        c = F.col(name)
-        fields += [c.isNull().alias(f"n{i}"), c.alias(f"v{i}")]
-    return fields
+    return [F.col(c).asc_nulls_last() for c in POSITION_COLUMNS if c not in POSITION_KEY]
 
 
 def dedupe_keyed(parsed: DataFrame) -> DataFrame:
     """One row per null-safe key, keeping the materialised key columns.
 
-    A grouped minimum over (rank fields, whole row) picks one whole input
-    row per key. Being an aggregate, it combines copies map-side before the
-    shuffle, so a key present in many envelopes (or a hot NULL key) never
-    piles up in one task.
+    The first row per key in survivor order, a whole input row. Spark plans
+    the row_number = 1 filter with a per-group limit on both sides of the
+    shuffle, so copies of a key (a reading repeated across envelopes, or a
+    hot NULL key) are cut to one per map task before they are shuffled.
     """
     keys = null_safe_key_columns(POSITION_KEY)
-    best = F.min(F.struct(*_survivor_rank(), F.struct(*POSITION_COLUMNS).alias("row"))).alias("best")
-    return with_null_safe_key(parsed, POSITION_KEY).groupBy(*keys).agg(best).select(*keys, "best.row.*")
+    first = Window.partitionBy(*keys).orderBy(*_survivor_order())
+    return (
+        with_null_safe_key(parsed, POSITION_KEY)
+        .withColumn("_survivor", F.row_number().over(first))
+        .filter(F.col("_survivor") == 1)
+        .select(*keys, *POSITION_COLUMNS)
+    )
 
 
 def dedupe_vehicle_positions(parsed: DataFrame) -> DataFrame:
