@@ -16,7 +16,7 @@ from fleetpulse.functions.payload import ROUTE_PATH, VEHICLE_PATH
 from fleetpulse.operators.speeds import DEFAULT_SEGMENT_SECONDS, with_previous_reading
 
 # The feed reports vehicle times as its local wall-clock time (US Central).
-FEED_ZONE = "America/Chicago"
+FEED_ZONE = "US/Central"
 LATE_AFTER_SECONDS = 3600
 LATENCY_ACCURACY = 10000
 

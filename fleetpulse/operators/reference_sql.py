@@ -408,7 +408,7 @@ INGEST_LATENCY_SQL = """
 WITH timed AS (
     SELECT to_timestamp(floor(epoch(vehicle_timestamp) / 3600) * 3600) AS hour,
            CAST(floor(epoch(ingested_at)) - floor(epoch(
-               timezone('America/Chicago', vehicle_timestamp AT TIME ZONE 'UTC'))) AS BIGINT) AS latency_seconds
+               timezone('US/Central', vehicle_timestamp AT TIME ZONE 'UTC'))) AS BIGINT) AS latency_seconds
     FROM vehicle_positions WHERE vehicle_timestamp IS NOT NULL
 )
 SELECT hour, count(*) AS readings, quantile_disc(latency_seconds, 0.5) AS median_latency_seconds,

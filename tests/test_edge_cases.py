@@ -139,7 +139,7 @@ def test_failed_capture_is_masked(spark):
 def test_time_is_wall_clock_whatever_the_session_zone(spark):
     body = vehicles_body(vehicle("A", "20241103 01:55", "1", 100, False), vehicle("A", "20241103 02:00", "1", 600, False))
     previous = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    spark.conf.set("spark.sql.session.timeZone", "US/Central")
     try:
         staged = staged_from(spark, body)
         rows = vehicle_speeds(staged).orderBy(F.unix_seconds("vehicle_timestamp")).collect()
