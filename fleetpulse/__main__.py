@@ -1,11 +1,12 @@
 """Command line for spark-submit: the scheduled refresh, the stream, reports.
 
-    spark-submit -m fleetpulse refresh --root s3a://bucket/transit --captures s3a://bucket/captures/
-    spark-submit -m fleetpulse stream  --root s3a://bucket/transit --captures s3a://bucket/captures/ \
-        --checkpoint s3a://bucket/checkpoints/refresh
-    spark-submit -m fleetpulse report slowest_routes --root s3a://bucket/transit
+    spark-submit fleetpulse/__main__.py --root s3a://bucket/transit refresh --captures s3a://bucket/captures/
+    spark-submit fleetpulse/__main__.py --root s3a://bucket/transit stream \
+        --captures s3a://bucket/captures/ --checkpoint s3a://bucket/checkpoints/refresh
+    spark-submit fleetpulse/__main__.py --root s3a://bucket/transit report slowest_routes
 
-(or `python -m fleetpulse ...` with pyspark installed). The warehouse
+The package must be importable (installed, or shipped with --py-files);
+`python -m fleetpulse ...` takes the same arguments. The warehouse
 namespaces default to transit_raw, transit_stage and transit_gold.
 """
 
