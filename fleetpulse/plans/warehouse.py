@@ -221,7 +221,8 @@ def write_load(spark: SparkSession, envelopes: DataFrame, table: str, load_id: s
         session.catalog.dropTempView(view)
     rows = session.table(table).filter(F.col(LOAD_COLUMN) == load_id).count()
     ledger = ledger_for(table)
-    create_if_absent(session, ledger, LEDGER, _sibling_location(session, table, "loads"))
+    if not session.catalog.tableExists(ledger):
+        create_if_absent(session, ledger, LEDGER, _sibling_location(session, table, "loads"))
     record_loads(session, ledger, table, [(load_id, rows)])
     return rows
 
