@@ -61,8 +61,8 @@ def _with_segment(df: DataFrame, segment_seconds: int) -> DataFrame:
     anchor = F.when(has_ts, epoch_seconds(F.col(_TS))).otherwise(epoch_seconds(F.col(_ING)))
     span = F.coalesce(F.floor(anchor / F.lit(segment_seconds)).cast("long"), F.lit(_FIRST_SEGMENT))
     bounded = F.col(_VID).isNotNull() & has_ts
-    return df.withColumn("_tier", has_ts.cast("int")).withColumn("_seg", F.when(bounded, F.lit(0).cast("long"))
-                                                                 .otherwise(span))
+    return df.select("*", has_ts.cast("int").alias("_tier"),
+                     F.when(bounded, F.lit(0).cast("long")).otherwise(span).alias("_seg"))
 
 
 def _carried_rows(positions: DataFrame, segment_seconds: int, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -102,14 +102,17 @@ def with_previous_reading(positions: DataFrame, segment_seconds: int = DEFAULT_S
     Each column named in extra also orders exact ties and is lagged as
     previous_<column>.
     """
-    data = _with_segment(positions, segment_seconds).withColumn("_carried", F.lit(False))
+    data = _with_segment(positions, segment_seconds).select("*", F.lit(False).alias("_carried"))
     rows = data.unionByName(_carried_rows(positions, segment_seconds, extra), allowMissingColumns=True)
     in_segment = Window.partitionBy(_VID, "_tier", "_seg").orderBy(F.col("_carried").desc(), *_reading_order(extra))
-    rows = rows.withColumn("previous_dist_ft", F.lag(_DIST).over(in_segment)).withColumn(
-        "previous_timestamp", F.lag(_TS).over(in_segment))
-    for name in extra:
-        rows = rows.withColumn(f"previous_{name}", F.lag(name).over(in_segment))
-    return rows.filter(~F.col("_carried")).drop("_tier", "_seg", "_carried")
+    lags = [F.lag(_DIST).over(in_segment).alias("previous_dist_ft"),
+            F.lag(_TS).over(in_segment).alias("previous_timestamp"),
+            *[F.lag(name).over(in_segment).alias(f"previous_{name}") for name in extra]]
+    return (
+        rows.select(*positions.columns, "_carried", *lags)
+        .filter(~F.col("_carried"))
+        .drop("_carried")
+    )
 
 
 def with_previous_reading_plain(positions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -133,14 +136,12 @@ def with_speed(df: DataFrame) -> DataFrame:
     moved = F.col(_DIST) - F.col("previous_dist_ft")
     forward = F.when(moved > 0, moved)
     elapsed = epoch_seconds(F.col(_TS)) - epoch_seconds(F.col("previous_timestamp"))
-    speed = (F.col("forward_dist_ft") / F.lit(FEET_PER_MILE)) / (F.col("elapsed_seconds") / F.lit(SECONDS_PER_HOUR))
-    return (
-        df.withColumn("forward_dist_ft", forward)
-        .withColumn("elapsed_seconds", elapsed)
-        .withColumn(
-            "derived_speed_mph",
-            F.when((F.col("elapsed_seconds") > 0) & F.col("forward_dist_ft").isNotNull(), F.round(speed, 1)),
-        )
+    speed = (forward / F.lit(FEET_PER_MILE)) / (elapsed / F.lit(SECONDS_PER_HOUR))
+    return df.select(
+        "*",
+        forward.alias("forward_dist_ft"),
+        elapsed.alias("elapsed_seconds"),
+        F.when((elapsed > 0) & forward.isNotNull(), F.round(speed, 1)).alias("derived_speed_mph"),
     )
 
 
