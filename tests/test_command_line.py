@@ -27,3 +27,14 @@ def test_refresh_twice_then_report():
     assert first["route_performance"] == second["route_performance"]
     summary = _run("--root", root, "report", "ingest_summary")
     assert summary[0]["batch_rows"] == 2 * first["vehicle_responses"]
+
+
+def test_stream_drains_captures():
+    import shutil
+    root = tempfile.mkdtemp(prefix="fleetpulse-cli-")
+    feed = os.path.join(root, "feed")
+    os.makedirs(feed)
+    shutil.copy(f"{data_dir()}/sf0.001/response_captures.parquet", os.path.join(feed, "captures-0001.parquet"))
+    _run("--root", f"{root}/wh", "stream", "--captures", feed, "--checkpoint", f"{root}/checkpoint", "--available-now")
+    overview = _run("--root", f"{root}/wh", "report", "network_overview")
+    assert len(overview) == 1 and overview[0]["routes_active"] >= 1
