@@ -12,9 +12,10 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 def _run(*args):
-    env = dict(os.environ, PYSPARK_SUBMIT_ARGS="--master local[2] --conf spark.ui.enabled=false pyspark-shell")
-    out = subprocess.run([sys.executable, "-m", "fleetpulse", *args], cwd=REPO, env=env, check=True,
-                         capture_output=True, text=True, timeout=600).stdout
+    env = dict(os.environ, PYTHONPATH=REPO,
+               PYSPARK_SUBMIT_ARGS="--master local[2] --conf spark.ui.enabled=false pyspark-shell")
+    out = subprocess.run([sys.executable, "-m", "fleetpulse", *args], cwd=tempfile.mkdtemp(prefix="fleetpulse-cwd-"),
+                         env=env, check=True, capture_output=True, text=True, timeout=600).stdout
     return [json.loads(line) for line in out.splitlines() if line.startswith("{")]
 
 
