@@ -125,3 +125,15 @@ def test_tables_survive_a_forgetful_catalog(spark, warehouse):
     assert first.vehicle_positions == 10 and again.vehicle_positions == 0
     assert spark.table(warehouse.vehicle_positions).count() == 10
     assert sorted(map(tuple, spark.table(warehouse.route_performance).collect())) == before
+
+
+def test_interrupted_batch_is_staged_on_the_next_run(spark, warehouse):
+    """A load landed by a step that stopped before staging is staged next time."""
+    write_load(spark, hand_worked_vehicle_envelopes(spark), warehouse.vehicle_responses, "stored")
+    assert refresh.stage_vehicle_positions(spark, warehouse) == 10
+    late = vehicles_body(vehicle("V9", at("10:00"), "10", 500, False))
+    refresh.land_captures(spark, warehouse, captures(spark, [(at("10:01"), "getvehicles", 200, late, None)]),
+                          load_id="stopped-before-staging")
+    assert refresh.stage_vehicle_positions(spark, warehouse) == 1
+    assert spark.table(warehouse.vehicle_positions).filter(F.col("vehicle_id") == "V9").count() == 1
+    assert refresh.stage_vehicle_positions(spark, warehouse) == 0
