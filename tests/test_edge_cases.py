@@ -191,3 +191,22 @@ def test_ingest_latency_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert results == [(2, 120, 5400, 1), (2, 120, 5400, 1)]
+
+
+def test_json_lines_captures(spark, tmp_path):
+    import json as _json
+    from fleetpulse.sources import read_captures
+    # Made-up captures as a capture process would write them, one JSON object per line.
+    lines = [
+        {"captured_at": "2024-01-15T08:00:00Z", "endpoint": "getvehicles", "status": 200,
+         "body": vehicles_body(vehicle("A", at("08:00"), "1", 10, False)), "error": None},
+        {"captured_at": "2024-01-15T08:05:00Z", "endpoint": "getvehicles", "status": None, "body": None,
+         "error": "timeout for url: https://feed.example/api?key=made-up-key&rt=1"},
+    ]
+    (tmp_path / "captures.jsonl").write_text("\n".join(_json.dumps(x) for x in lines))
+    cap = read_captures(spark, str(tmp_path), "json")
+    rows = landing.envelopes_from_captures(cap, "getvehicles").orderBy("ingested_at").collect()
+    assert [r.ingested_at for r in rows] == [at("08:00"), at("08:05")]
+    assert [r.http_status for r in rows] == ["200", "unknown"]
+    assert "made-up-key" not in rows[1].raw_json
+    assert staging.parse_vehicle_positions(landing.envelopes_from_captures(cap, "getvehicles")).count() == 1
