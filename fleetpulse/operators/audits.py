@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import epoch_seconds, half_up_ratio_tenths, hour_start
 from fleetpulse.functions.payload import ROUTE_PATH, VEHICLE_PATH
 from fleetpulse.operators.speeds import DEFAULT_SEGMENT_SECONDS, with_previous_reading
+from fleetpulse.operators.staging import spread_for_parsing
 
 # The feed reports vehicle times as its local wall-clock time (US Central).
 FEED_ZONE = "US/Central"
@@ -76,6 +77,7 @@ def feed_failure_rate(*envelope_tables: DataFrame) -> DataFrame:
     envelopes = envelope_tables[0]
     for more in envelope_tables[1:]:
         envelopes = envelopes.unionByName(more)
+    envelopes = spread_for_parsing(envelopes.select("endpoint", "ingested_at", "http_status", "raw_json"))
     ok = F.coalesce(F.col("http_status") == "200", F.lit(False))
     flagged = envelopes.select(
         "endpoint",
