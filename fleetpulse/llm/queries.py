@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import exact_copies, language_id, simhash, token_counts as tokens
+from fleetpulse.llm import decontamination, exact_copies, language_id, personal_data, repeated_bytes, sentence_spans, sentencepiece_codec, simhash, token_counts as tokens, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +41,40 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     network = language_id.fit(docs.where(_remainder(3) != 1))
     return language_id.predict(docs, network).select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learnt without the labels of the held-out quarter of them."""
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    model = toxicity.fit(docs, labels.where(_remainder(4) != 2))
+    found = toxicity.score(docs, model)
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, nearly or fully word for word."""
+    return decontamination.contaminated(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the sentences that repeat an earlier passage."""
+    return sentence_spans.without_repeats(documents(spark, folder))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere too."""
+    return repeated_bytes.without_repeats(documents(spark, folder)).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids of every document, and the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentencepiece_codec.decode(sentencepiece_codec.encode(documents(spark, folder), model), model)
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, digest and places of the personal data in every document."""
+    found = personal_data.find(documents(spark, folder), personal_data.train())
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.expr(f"cast(size(filter(strict, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -46,26 +48,89 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 class SpanHashes:
-    """64-bit hashes of any spans of a byte array, each in constant time, from polynomial prefix sums.
+    """64-bit hashes of any spans of a row of codes, each in constant time, from polynomial prefix sums.
 
-    Equal byte strings have equal hashes wherever they stand, in any task and run. `seed` picks
-    one of many independent hash functions.
+    Equal spans have equal hashes wherever they stand, in any task and run. Codes are 64-bit; bytes
+    get codes first, another set of them for each `seed`.
     """
 
     _powers = np.ones(1, np.uint64)
     _inverses = np.ones(1, np.uint64)
 
-    def __init__(self, data: np.ndarray, seed: int = 0):
-        if len(SpanHashes._powers) <= len(data):
-            n = len(data) * 5 // 4 + 2
+    def __init__(self, codes: np.ndarray, seed: int = 0):
+        if len(SpanHashes._powers) <= len(codes):
+            n = len(codes) * 5 // 4 + 2
             for name, base in (("_powers", _BASE), ("_inverses", _BASE_INVERSE)):
                 factors = np.full(n, base, np.uint64)
                 factors[0] = 1
                 setattr(SpanHashes, name, np.cumprod(factors, dtype=np.uint64))
-        codes = mixed(np.arange(1, 257, dtype=np.uint64) + np.uint64(seed << 16))
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(codes[data] * SpanHashes._powers[:len(data)], dtype=np.uint64, out=self.sums[1:])
+        if codes.dtype == np.uint8:
+            codes = mixed(np.arange(1, 257, dtype=np.uint64) + np.uint64(seed << 16))[codes]
+        self.sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * SpanHashes._powers[:len(codes)], dtype=np.uint64, out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hashes of data[start:end] for every pair."""
+        """Hashes of codes[start:end] for every pair."""
         return mixed((self.sums[ends] - self.sums[starts]) * SpanHashes._inverses[starts])
+
+
+_WORD_BYTES = np.zeros(256, bool)
+_WORD_BYTES[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
+class Words:
+    """All words of a column of texts: runs of letters and digits, lower-cased.
+
+    Only A-Z are lower-cased, so places in the bytes are those of the texts. `starts` and `ends` are
+    such places, `owners` the row of each word, `first` the number of words before each row, and
+    `hashes` a 64-bit hash of each word.
+    """
+
+    def __init__(self, texts: pa.Array):
+        data, self.offsets = text_bytes(texts)
+        data = _LOWER[data]
+        inside = np.concatenate([[False], _WORD_BYTES[data], [False]])
+        begins, stops = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
+        edges = self.offsets[1:-1]
+        split = edges[inside[edges] & inside[edges + 1]]  # no word reaches over two texts
+        begins[split] = stops[split] = True
+        self.data = data
+        self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(stops)
+        self.owners = np.searchsorted(self.offsets, self.starts, "right") - 1
+        self.first = np.searchsorted(self.starts, self.offsets)
+        self.hashes = SpanHashes(data).of(self.starts, self.ends)
+
+    def runs(self, length: int) -> np.ndarray:
+        """Hashes of every run of `length` words, by its first word; runs reach over texts too."""
+        n = max(0, len(self.hashes) - length + 1)
+        found = np.zeros(n, np.uint64)
+        for i in range(length):
+            found = found * _BASE + self.hashes[i:i + n]
+        return mixed(found)
+
+
+class HashFilter:
+    """A bitmap of fixed size that tells which hashes may belong to a set, whatever the set's size.
+
+    With `bits` bits and a set of n hashes, about 2n / bits of the others pass, squared.
+    """
+
+    def __init__(self, hashes: DataFrame, bits: int = 1 << 26):
+        """`hashes` has one long column."""
+        page = 32768
+        h = F.col(hashes.columns[0])
+        slots = hashes.select(F.explode(F.array(F.pmod(h, F.lit(bits)), F.pmod(F.shiftright(h, 32), F.lit(bits)))).alias("slot"))
+        pages = slots.groupBy(F.expr(f"slot div {page}").alias("page")).agg(F.bitmap_construct_agg(F.col("slot") % page).alias("bits"))
+        self.bits = bits
+        self.bitmap = np.zeros(bits // 8, np.uint8)
+        for row in pages.toLocalIterator():  # bits / 8 bytes at most
+            self.bitmap[row.page * page // 8:(row.page + 1) * page // 8] = np.frombuffer(row.bits, np.uint8)
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each of some signed or unsigned 64-bit hashes may be in the set."""
+        signed = hashes.view(np.int64)
+        found = np.ones(len(signed), bool)
+        for slots in (signed % self.bits, (signed >> 32) % self.bits):
+            found &= self.bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 > 0
+        return found
