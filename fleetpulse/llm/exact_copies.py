@@ -20,6 +20,9 @@ SLOTS = 1 << 26
 #: Bits in one row of the bitmap table, as bitmap_construct_agg makes them.
 PAGE_BITS = 32768
 
+#: Tasks among which the copies of one text are dealt.
+PARTS = 16
+
 
 def _slots(text: Column, slots: int) -> list[Column]:
     return [F.pmod(F.xxhash64(text, F.lit(seed)), F.lit(slots)) for seed in (1, 2)]
@@ -64,8 +67,9 @@ def copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = with_repeat_flag(rows, "repeated", "text", slots).select("id", digest, "repeated")
     single, several = rows.where("not repeated"), rows.where("repeated").drop("repeated")
     groups = several.groupBy("text_sha256").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    spread = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))  # copies of one text join in many tasks
     out = single.select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256").unionByName(
-        several.join(groups, "text_sha256"))
+        several.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int")).join(spread, ["text_sha256", "part"]).drop("part"))
     return out.select(F.col("id").alias(id_col), "keep_id", "group_size",
                       F.coalesce(F.col("id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"), "text_sha256")
 

@@ -150,24 +150,34 @@ def repeated_starts(fragments: list[bytes], shifts: np.ndarray, length: int = LE
 
 
 def _found(rows: DataFrame, length: int, wanted=None) -> DataFrame:
-    """(key, fragment) of every fragment; with a broadcast filter of keys, also (id, at, strings, shift, bytes) of those wanted."""
+    """(key, fragment) of every fragment; with a broadcast filter of keys, (key, fragment, id, at, strings) of those wanted."""
     kind = rows.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in row_runs(batches, "text", 1 << 20):
             found = Fragments(run.column("text"), length)
-            if wanted is None:
-                yield pa.RecordBatch.from_arrays([pa.array(found.keys), pa.array(found.hashes)], names=["key", "fragment"])
-                continue
+            held = slice(None) if wanted is None else np.flatnonzero(wanted.value(found.keys))
+            columns = {"key": pa.array(found.keys[held]), "fragment": pa.array(found.hashes[held])}
+            if wanted is not None:
+                at = (found.starts - found.offsets[found.owners])[held]
+                columns |= {"id": run.column("id").take(pa.array(found.owners[held])), "at": pa.array(at), "strings": pa.array(found.counts[held])}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return rows.mapInArrow(cut, "key long, fragment long" + ("" if wanted is None else f", id {kind}, at long, strings long"))
+
+
+def _contents(rows: DataFrame, length: int, wanted) -> DataFrame:
+    """(key, fragment, shift, bytes) of the different fragments whose key passes a broadcast filter."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in row_runs(batches, "text", 1 << 20):
+            found = Fragments(run.column("text"), length)
             held = np.flatnonzero(wanted.value(found.keys))
-            data = found.data.tobytes()
-            ends = found.starts + found.counts + length - 1
+            held = held[np.unique(found.hashes[held], return_index=True)[1]]
+            data, ends = found.data.tobytes(), found.starts + found.counts + length - 1
             parts = [data[s:e] for s, e in zip(found.starts[held].tolist(), ends[held].tolist())]
-            at = found.starts - found.offsets[found.owners]
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys[held]), pa.array(found.hashes[held]), run.column("id").take(pa.array(found.owners[held])), pa.array(at[held]), pa.array(found.counts[held]),
-                                              pa.array(found.shifts[held]), pa.array(parts, pa.binary())], names=["key", "fragment", "id", "at", "strings", "shift", "bytes"])
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys[held]), pa.array(found.hashes[held]), pa.array(found.shifts[held]), pa.array(parts, pa.binary())], names=["key", "fragment", "shift", "bytes"])
 
-    return rows.mapInArrow(cut, "key long, fragment long" + ("" if wanted is None else f", id {kind}, at long, strings long, shift long, bytes binary"))
+    return rows.mapInArrow(cut, "key long, fragment long, shift long, bytes binary").dropDuplicates(["key", "fragment"])
 
 
 def _sorted_groups(fragments: DataFrame, length: int) -> DataFrame:
@@ -197,15 +207,16 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, crowd: int = CROW
     several = _found(rows, length).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     found = stored(_found(rows, length, documents.sparkSession.sparkContext.broadcast(HashFilter(several))))
     times = found.groupBy("key", "fragment").agg(F.count("*").alias("n"))
-    groups = times.groupBy("key").agg(F.count("*").alias("different"))
-    times = stored(times.join(groups, "key"))
+    times = stored(times)
+    groups = stored(times.groupBy("key").agg(F.count("*").alias("different")))
     copies = times.where("n > 1").select("fragment", F.lit(True).alias("copied"))
-    content = found.join(times.where(f"different between 2 and {crowd}").select("key", "fragment"), ["key", "fragment"], "left_semi")
-    content = content.dropDuplicates(["key", "fragment"]).select("key", "fragment", "shift", "bytes")
-    starts = _sorted_groups(content.repartition("key").sortWithinPartitions("key"), length)
+    several = documents.sparkSession.sparkContext.broadcast(HashFilter(groups.where("different > 1").select("key")))
+    content = stored(_contents(rows, length, several).join(groups.where("different > 1"), "key"))
+    grouped = content.where(f"different <= {crowd}").select("key", "fragment", "shift", "bytes")
+    starts = _sorted_groups(grouped.repartition("key").sortWithinPartitions("key"), length)
     # strings of crowded groups meet by their own hash, so that no task gets them all
-    crowded = found.join(times.where(f"different > {crowd}").select("fragment"), "fragment", "left_semi").dropDuplicates(["fragment"])
-    strings = crowded.select("fragment", F.posexplode(F.expr(f"transform(sequence(1, strings), i -> xxhash64(substring(bytes, cast(i as int), {length})))")).alias("start", "string"))
+    strings = content.where(f"different > {crowd}").select("fragment", F.posexplode(F.expr(
+        f"transform(sequence(1, octet_length(bytes) - {length - 1}), i -> xxhash64(substring(bytes, i, {length})))")).alias("start", "string"))
     again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     starts = starts.unionByName(strings.join(again, "string").groupBy("fragment").agg(F.collect_list(F.col("start").cast("long")).alias("starts")))
     marks = starts.where("size(starts) > 0").join(copies, "fragment", "full")
