@@ -24,7 +24,7 @@ from fleetpulse.llm.textbytes import row_runs
 SPACE = "▁"
 _MARKED = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]*)")
 #: Words a worker remembers before it starts afresh, and letters indexed at a time.
-HELD, INDEXED = 800_000, 400_000
+HELD, INDEXED = 400_000, 200_000
 _NEVER = 1 << 40
 
 
@@ -58,7 +58,7 @@ class _Pairs(dict):
     def __missing__(self, pair: int) -> bool:
         first, second = divmod(pair, len(self.codec.searched))
         found = pair < 0 or self.codec.stay_apart(self.codec.searched[first], self.codec.searched[second])
-        if len(self) > 2 * HELD:
+        if len(self) > HELD:
             self.clear()
         self[pair] = found
         return found
