@@ -16,6 +16,7 @@ import argparse
 import json
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.operators import audits, reports
 from fleetpulse.plans import refresh
@@ -90,7 +91,7 @@ def main(argv: list[str] | None = None) -> None:
 
     rep = sub.add_parser("report", help="print a report as JSON lines")
     rep.add_argument("name", choices=REPORTS)
-    rep.add_argument("--limit", type=int, default=1000, help="rows to print")
+    rep.add_argument("--limit", type=int, help="rows to print; all if not given")
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fleetpulse-{args.command}").getOrCreate()
@@ -108,8 +109,10 @@ def main(argv: list[str] | None = None) -> None:
                                           available_now=args.available_now)
         query.awaitTermination()
     else:
-        for row in _report(spark, wh, args.name).limit(args.limit).toJSON().collect():
-            print(row)
+        found = _report(spark, wh, args.name)
+        found = found if args.limit is None else found.limit(args.limit)
+        for row in found.select(F.to_json(F.struct("*"))).toLocalIterator():
+            print(row[0])
 
 
 if __name__ == "__main__":

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetpulse.schemas import ROUTE_ARRAY, VEHICLE_ARRAY
+from fleetpulse.schemas import LONE_VEHICLE, ROUTE_ARRAY, VEHICLE_ARRAY
 
 VEHICLE_PATH = "$.bustime-response.vehicle"
 ROUTE_PATH = "$.bustime-response.routes"
@@ -15,17 +15,37 @@ def vehicle_elements(raw_json: Column) -> Column:
     """Vehicle readings of a body as an array of structs.
 
     The path is extracted first and parsed against the declared element
-    schema second: a malformed or truncated body, an error body and a body
-    without the path all give NULL; a lone object becomes a one-element
-    array. A field of the wrong JSON type is NULL on its own, the reading
-    stays.
+    schema second: a malformed or truncated body, an error body, a body
+    without the path and one with text there all give NULL; a lone object
+    becomes a one-element array. A field of the wrong JSON type is NULL on
+    its own, the reading stays.
     """
-    return F.from_json(F.get_json_object(raw_json, VEHICLE_PATH), VEHICLE_ARRAY)
+    several = F.from_json(F.get_json_object(raw_json, VEHICLE_PATH), VEHICLE_ARRAY)
+    # The path's text looks alike for an object and for a string that holds one; a typed parse tells them apart.
+    lone = F.from_json(raw_json, LONE_VEHICLE)["bustime-response"]["vehicle"]
+    elements = F.when(F.get_json_object(raw_json, f"{VEHICLE_PATH}[0]").isNotNull(), several).when(lone.isNotNull(), F.array(lone))
+    return F.when(is_one_document(raw_json), elements)
+
+
+def is_one_document(raw_json: Column) -> Column:
+    """Whether a body is one well-formed JSON value with nothing after it."""
+    return F.json_array_length(F.concat(F.lit("["), raw_json, F.lit("]"))) == 1
+
+
+def finite(number: Column) -> Column:
+    """A number that JSON can hold; NULL for the NaN and infinities that a parser reads from text."""
+    return F.when(~F.isnan(number) & (F.abs(number) < float("inf")), number)
+
+
+def number_text(text: Column, kind: str) -> Column:
+    """Text that is a plain decimal number as a double or int, else NULL."""
+    pattern = r"^\s*[+-]?[0-9]+\s*$" if kind == "int" else r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+    return F.when(text.rlike(pattern), text.try_cast(kind))
 
 
 def route_array_text(raw_json: Column) -> Column:
     """JSON text at bustime-response.routes, NULL if missing or malformed."""
-    return F.get_json_object(raw_json, ROUTE_PATH)
+    return F.when(is_one_document(raw_json), F.get_json_object(raw_json, ROUTE_PATH))
 
 
 def route_count(raw_json: Column) -> Column:

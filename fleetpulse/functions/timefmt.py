@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The feed's time text: yyyyMMdd HH:mm, nothing before or after it.
-FEED_TIME_PATTERN = r"^[0-9]{8} [0-9]{2}:[0-9]{2}$"
+FEED_TIME_PATTERN = r"^[0-9]{8} [0-9]{2}:[0-9]{2}\z"
 MICROS_PER_HOUR = 3_600_000_000
 
 

@@ -14,7 +14,7 @@ from fleetpulse.schemas import KPI_COLUMNS, ROUTE_HOUR_COLUMNS
 MEDIAN_ACCURACY = 10000
 
 
-def route_hour_aggregates(positions: DataFrame, segment_seconds: int = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
+def route_hour_aggregates(positions: DataFrame, segment_seconds: int | None = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
     """One KPI row per (hour, route) group of positions, before names.
 
     Every position counts, repeats included; NULL hour and NULL route are
@@ -61,6 +61,6 @@ def attach_route_names(aggregates: DataFrame, dimension: DataFrame) -> DataFrame
 
 
 def route_performance(positions: DataFrame, dimension: DataFrame,
-                      segment_seconds: int = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
+                      segment_seconds: int | None = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
     """Hourly route KPIs with route names: the rows of the KPI table."""
     return attach_route_names(route_hour_aggregates(positions, segment_seconds), dimension)

@@ -95,13 +95,17 @@ def _carried_rows(positions: DataFrame, segment_seconds: int, extra: tuple[str,
     )
 
 
-def with_previous_reading(positions: DataFrame, segment_seconds: int = DEFAULT_SEGMENT_SECONDS,
+def with_previous_reading(positions: DataFrame, segment_seconds: int | None = DEFAULT_SEGMENT_SECONDS,
                           extra: tuple[str, ...] = ()) -> DataFrame:
     """positions plus previous_dist_ft and previous_timestamp of the same vehicle.
 
     Each column named in extra also orders exact ties and is lagged as
-    previous_<column>.
+    previous_<column>. segment_seconds=None takes one window per vehicle,
+    for deduplicated positions, which have one reading per vehicle and
+    minute at most, unidentified vehicles included.
     """
+    if segment_seconds is None:
+        return with_previous_reading_plain(positions, extra)
     data = _with_segment(positions, segment_seconds).select("*", F.lit(False).alias("_carried"))
     rows = data.unionByName(_carried_rows(positions, segment_seconds, extra), allowMissingColumns=True)
     in_segment = Window.partitionBy(_VID, "_tier", "_seg").orderBy(F.col("_carried").desc(), *_reading_order(extra))
@@ -116,7 +120,7 @@ def with_previous_reading(positions: DataFrame, segment_seconds: int = DEFAULT_S
 
 
 def with_previous_reading_plain(positions: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """The same lag as one window per vehicle; the reference for tests."""
+    """The same lag as one window per vehicle."""
     w = Window.partitionBy(_VID).orderBy(*_reading_order(extra))
     rows = positions.withColumn("previous_dist_ft", F.lag(_DIST).over(w)).withColumn(
         "previous_timestamp", F.lag(_TS).over(w))
@@ -128,13 +132,13 @@ def with_previous_reading_plain(positions: DataFrame, extra: tuple[str, ...] = (
 def with_speed(df: DataFrame) -> DataFrame:
     """Adds forward_dist_ft, elapsed_seconds and derived_speed_mph.
 
-    Forward distance is NULL unless the bus moved forward (a stop or a new
-    trip gives NULL). The speed is (feet / 5280) / (seconds / 3600), rounded
+    Forward distance is NULL unless the bus moved forward (a stop, a new
+    trip or a distance that is no number gives NULL). The speed is (feet / 5280) / (seconds / 3600), rounded
     half up to one decimal from its shortest decimal form, or NULL without
     forward movement or elapsed time.
     """
     moved = F.col(_DIST) - F.col("previous_dist_ft")
-    forward = F.when(moved > 0, moved)
+    forward = F.when((moved > 0) & ~F.isnan(moved) & (moved < float("inf")), moved)
     elapsed = epoch_seconds(F.col(_TS)) - epoch_seconds(F.col("previous_timestamp"))
     speed = (forward / F.lit(FEET_PER_MILE)) / (elapsed / F.lit(SECONDS_PER_HOUR))
     return df.select(
@@ -145,7 +149,7 @@ def with_speed(df: DataFrame) -> DataFrame:
     )
 
 
-def derive_speeds(positions: DataFrame, segment_seconds: int = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
+def derive_speeds(positions: DataFrame, segment_seconds: int | None = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
     """Every input row, repeats included, with its derived speed columns."""
     return with_speed(with_previous_reading(positions, segment_seconds))
 

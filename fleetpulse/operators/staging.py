@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import null_safe_key_columns, parse_feed_time, vehicle_elements, with_null_safe_key
+from fleetpulse.functions.payload import finite, number_text
 from fleetpulse.schemas import POSITION_COLUMNS, POSITION_KEY
 
 
@@ -39,11 +40,11 @@ def parse_vehicle_positions(envelopes: DataFrame) -> DataFrame:
         parse_feed_time(v["tmstmp"]).alias("vehicle_timestamp"),
         v["rt"].alias("route"),
         v["des"].alias("destination"),
-        v["lat"].try_cast("double").alias("latitude"),
-        v["lon"].try_cast("double").alias("longitude"),
-        v["hdg"].try_cast("int").alias("heading_degrees"),
-        v["spd"].alias("speed_mph"),
-        v["pdist"].alias("pattern_dist_ft"),
+        number_text(v["lat"], "double").alias("latitude"),
+        number_text(v["lon"], "double").alias("longitude"),
+        number_text(v["hdg"], "int").alias("heading_degrees"),
+        finite(v["spd"]).alias("speed_mph"),
+        finite(v["pdist"]).alias("pattern_dist_ft"),
         v["dly"].alias("is_delayed"),
         v["tatripid"].alias("trip_id"),
         v["tablockid"].alias("block_id"),

@@ -162,17 +162,14 @@ def route_hour_aggregates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_performance_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly route KPIs straight from the raw envelopes, writing no table.
+    """Hourly route KPIs straight from the raw envelopes, writing nothing.
 
-    The speed derivation reads its positions twice (all readings, and those
-    without an id or a time for the carried rows). Staged positions are an
-    expensive plan (JSON parse and deduplication), so they are checkpointed
-    once to the shared checkpoint folder, which also cuts the lineage.
+    Staged positions are deduplicated, so one window per vehicle is safe and
+    reads them once.
     """
-    shared_scratch(spark)
-    positions = staging.stage_positions(read_input(spark, folder, VEHICLE_RESPONSES)).checkpoint()
+    positions = staging.stage_positions(read_input(spark, folder, VEHICLE_RESPONSES))
     dimension = routes.stage_route_dimension(read_input(spark, folder, ROUTE_RESPONSES))
-    return kpi_ops.route_performance(positions, dimension)
+    return kpi_ops.route_performance(positions, dimension, segment_seconds=None)
 
 
 def route_performance_skip_failed(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from fleetpulse.operators.landing import ROUTES_ENDPOINT, VEHICLES_ENDPOINT, env
 from fleetpulse.operators.routes import route_dimension_skip_failed, stage_route_dimension
 from fleetpulse.operators.staging import dedupe_keyed, new_vehicle_positions, parse_vehicle_positions
 from fleetpulse.plans.warehouse import (
-    LOAD_COLUMN, Warehouse, append, ensure_layers, loads_of, new_load_id, open_table, read_envelopes,
+    LOAD_COLUMN, Warehouse, append, ensure_layers, landed_loads, loads_of, new_load_id, open_table, read_envelopes,
     record_loads, replace, write_load,
 )
 from fleetpulse.schemas import ENVELOPE_COLUMNS
@@ -75,13 +75,13 @@ def stage_vehicle_positions(spark: SparkSession, warehouse: Warehouse, full: boo
     The result is that of staging the whole history, but only the loads not
     yet staged are read: a load staged before has each of its keys stored
     already, so staging it again would insert nothing. The loads to stage
-    are the difference of two small ledgers (one row per load), and the
+    are the raw table's partitions without those in a small ledger, and the
     filter on the load partition column prunes the scan to them. With
     full=True, or on a first run, every load is staged.
     """
     ensure_layers(spark, warehouse)
     raw = warehouse.vehicle_responses
-    landed = loads_of(spark, warehouse.raw_loads, raw)
+    landed = landed_loads(spark, raw)
     staged_before = loads_of(spark, warehouse.staged_loads, raw)
     if not full and staged_before.limit(1).count() > 0:
         pending = landed.join(staged_before, LOAD_COLUMN, "left_anti")

@@ -3,7 +3,7 @@
 Three namespaces hold five tables: raw (vehicle_responses, route_responses,
 append-only, one partition per load), stage (vehicle_positions,
 insert-only; route_dimension, replaced) and gold (route_performance,
-replaced), plus two small ledgers of loads landed and loads staged. Tables
+replaced), plus a small ledger of loads staged. Tables
 are external Parquet catalog tables at fixed folders under one root on
 shared storage, so each run re-attaches them.
 
@@ -37,6 +37,8 @@ def shared_scratch(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
     if not configured:
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="fleetpulse-")
         spark.conf.set(CHECKPOINT_DIR_KEY, configured)
     if not context.getCheckpointDir():
@@ -85,11 +87,6 @@ class Warehouse:
     def route_performance(self) -> str:
         return f"{self.gold}.route_performance"
 
-    @property
-    def raw_loads(self) -> str:
-        """Ledger of loads written to the raw tables."""
-        return f"{self.raw}.loads"
-
     @property
     def staged_loads(self) -> str:
         """Ledger of raw vehicle loads already merged into the positions table."""
@@ -163,7 +160,7 @@ def refresh_tables(spark: SparkSession, warehouse: Warehouse) -> None:
     Another session, such as a stream's micro-batches, may have written
     them; a reader in a long-running session refreshes before it reads.
     """
-    for table in (warehouse.vehicle_responses, warehouse.route_responses, warehouse.raw_loads,
+    for table in (warehouse.vehicle_responses, warehouse.route_responses,
                   warehouse.vehicle_positions, warehouse.staged_loads, warehouse.route_dimension,
                   warehouse.route_performance):
         if spark.catalog.tableExists(table):
@@ -219,18 +216,7 @@ def write_load(spark: SparkSession, envelopes: DataFrame, table: str, load_id: s
         )
     finally:
         session.catalog.dropTempView(view)
-    rows = session.table(table).filter(F.col(LOAD_COLUMN) == load_id).count()
-    ledger = ledger_for(table)
-    if not session.catalog.tableExists(ledger):
-        create_if_absent(session, ledger, LEDGER, _sibling_location(session, table, "loads"))
-    record_loads(session, ledger, table, [(load_id, rows)])
-    return rows
-
-
-def _sibling_location(spark: SparkSession, table: str, name: str) -> str:
-    """Folder of a table named name in the same namespace folder as table."""
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").first()[1]
-    return f"{location.rstrip('/').rsplit('/', 1)[0]}/{name}"
+    return session.table(table).filter(F.col(LOAD_COLUMN) == load_id).count()
 
 
 LEDGER = T.StructType([
@@ -240,9 +226,10 @@ LEDGER = T.StructType([
 ])
 
 
-def ledger_for(table: str) -> str:
-    """The load ledger kept beside a raw table, in the same namespace."""
-    return f"{table.rsplit('.', 1)[0]}.loads"
+def landed_loads(spark: SparkSession, table: str) -> DataFrame:
+    """The load ids stored in a raw table, from its partitions, so that no finished load is missed."""
+    spark.catalog.refreshTable(table)
+    return spark.sql(f"SHOW PARTITIONS {table}").select(F.substring_index("partition", "=", -1).alias(LOAD_COLUMN))
 
 
 def record_loads(spark: SparkSession, ledger: str, table: str, loads: list[tuple[str, int]]) -> None:
@@ -281,6 +268,5 @@ def ensure_layers(spark: SparkSession, warehouse: Warehouse) -> None:
         ensure_namespace(spark, warehouse, namespace)
     for table in (warehouse.vehicle_responses, warehouse.route_responses):
         create_raw_if_absent(spark, table, warehouse.location_of(table))
-    for table, schema in ((warehouse.raw_loads, LEDGER), (warehouse.staged_loads, LEDGER),
-                          (warehouse.vehicle_positions, POSITION)):
+    for table, schema in ((warehouse.staged_loads, LEDGER), (warehouse.vehicle_positions, POSITION)):
         create_if_absent(spark, table, schema, warehouse.location_of(table))

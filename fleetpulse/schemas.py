@@ -52,6 +52,8 @@ VEHICLE_ELEMENT = T.StructType(
     ]
 )
 VEHICLE_ARRAY = T.ArrayType(VEHICLE_ELEMENT)
+# A body whose vehicle is one object instead of an array.
+LONE_VEHICLE = T.StructType([T.StructField("bustime-response", T.StructType([T.StructField("vehicle", VEHICLE_ELEMENT)]))])
 
 # Elements of bustime-response.routes.
 ROUTE_ELEMENT = T.StructType(

@@ -19,18 +19,14 @@ from fleetpulse.plans.refresh import (
     stage_vehicle_positions,
 )
 from fleetpulse.plans.warehouse import Warehouse, ensure_layers, read_envelopes, record_loads
-from fleetpulse.streaming.landing import batch_load_id, read_capture_stream
+from fleetpulse.streaming.landing import batch_load_id, query_id_of, read_capture_stream
 
 
 def refresh_from_captures(batch: DataFrame, load_id: str, warehouse: Warehouse,
                           skip_failed_routes: bool = False) -> LoadCounts:
     """One incremental step: land, stage the landed envelopes, rebuild."""
     spark = batch.sparkSession
-    batch.persist()
-    try:
-        counts = land_captures(spark, warehouse, batch, load_id=load_id)
-    finally:
-        batch.unpersist()
+    counts = land_captures(spark, warehouse, batch, load_id=load_id)
     landed = read_envelopes(spark, warehouse.vehicle_responses, load_id)
     counts.vehicle_positions = insert_new_positions(spark, warehouse, landed)
     record_loads(spark, warehouse.staged_loads, warehouse.vehicle_responses, [(load_id, 0)])
@@ -40,7 +36,7 @@ def refresh_from_captures(batch: DataFrame, load_id: str, warehouse: Warehouse,
 
 
 def start_incremental_refresh(spark: SparkSession, warehouse: Warehouse, capture_folder: str, checkpoint: str,
-                              stream_name: str = "incremental-refresh", files_per_batch: int | None = None,
+                              stream_name: str = "incremental-refresh",
                               skip_failed_routes: bool = False, available_now: bool = True) -> StreamingQuery:
     """Stage the stored raw history, then stream captures through the refresh.
 
@@ -52,9 +48,9 @@ def start_incremental_refresh(spark: SparkSession, warehouse: Warehouse, capture
     stage_vehicle_positions(spark, warehouse)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        refresh_from_captures(batch, batch_load_id(stream_name, batch_id), warehouse, skip_failed_routes)
+        refresh_from_captures(batch, batch_load_id(stream_name, query_id_of(batch), batch_id), warehouse, skip_failed_routes)
 
-    writer = read_capture_stream(spark, capture_folder, files_per_batch).writeStream.foreachBatch(process)
+    writer = read_capture_stream(spark, capture_folder).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start()

@@ -20,21 +20,19 @@ from fleetpulse.schemas import ENVELOPE, ENVELOPE_COLUMNS
 RAW_STREAM_SCHEMA = T.StructType([*ENVELOPE.fields, T.StructField(LOAD_COLUMN, T.StringType())])
 
 
-def read_envelope_stream(spark: SparkSession, raw_location: str, files_per_batch: int | None = None) -> DataFrame:
+def read_envelope_stream(spark: SparkSession, raw_location: str) -> DataFrame:
     """The files of a raw envelope table as a stream of envelopes.
 
-    By default a micro-batch takes every file that has arrived, so a load is
+    A micro-batch takes every file that has arrived, so a load is
     never split across batches and loads are staged in the order they were
     written, which is ingestion order.
     """
     reader = spark.readStream.schema(RAW_STREAM_SCHEMA).option("basePath", raw_location)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(raw_location).select(*ENVELOPE_COLUMNS)
 
 
 def start_position_staging(spark: SparkSession, warehouse: Warehouse, checkpoint: str,
-                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True) -> StreamingQuery:
     """Start staging new raw vehicle envelopes into the positions table."""
     ensure_layers(spark, warehouse)
 
@@ -42,7 +40,7 @@ def start_position_staging(spark: SparkSession, warehouse: Warehouse, checkpoint
         insert_new_positions(batch.sparkSession, warehouse, batch)
 
     location = warehouse.location_of(warehouse.vehicle_responses)
-    writer = read_envelope_stream(spark, location, files_per_batch).writeStream.foreachBatch(process)
+    writer = read_envelope_stream(spark, location).writeStream.foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start()

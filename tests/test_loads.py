@@ -117,7 +117,7 @@ def test_tables_survive_a_forgetful_catalog(spark, warehouse):
     write_load(spark, hand_worked_route_envelopes(spark), warehouse.route_responses, "stored")
     first = refresh.refresh_batch(spark, warehouse, captures(spark, []))
     before = sorted(map(tuple, spark.table(warehouse.route_performance).collect()))
-    for table in (warehouse.vehicle_responses, warehouse.route_responses, warehouse.raw_loads,
+    for table in (warehouse.vehicle_responses, warehouse.route_responses,
                   warehouse.vehicle_positions, warehouse.staged_loads, warehouse.route_dimension,
                   warehouse.route_performance):
         spark.sql(f"DROP TABLE {table}")

@@ -40,8 +40,8 @@ def test_replayed_batch_adds_nothing(spark):
     wh = Warehouse.fresh(spark, "replay-test")
     ensure_layers(spark, wh)
     batch = _captures(spark, 0)
-    assert land_capture_batch(batch, batch_load_id("s", 7), wh) == (1, 1)
-    assert land_capture_batch(batch, batch_load_id("s", 7), wh) == (1, 1)
+    assert land_capture_batch(batch, batch_load_id("s", "id", 7), wh) == (1, 1)
+    assert land_capture_batch(batch, batch_load_id("s", "id", 7), wh) == (1, 1)
     assert read_envelopes(spark, wh.vehicle_responses).count() == 1
 
 
@@ -59,3 +59,14 @@ def test_staging_stream_matches_batch_and_ignores_replays(spark):
     stored = spark.table(wh.vehicle_positions)
     assert stored.count() == 10
     assert stored.filter("pattern_dist_ft = 9999").count() == 0
+
+
+def test_new_checkpoint_keeps_landed_captures(spark):
+    wh = Warehouse.fresh(spark, "new-checkpoint-test")
+    ensure_layers(spark, wh)
+    feed = wh.path("feed")
+    _captures(spark, 0).write.mode("append").parquet(feed)
+    start_capture_landing(spark, wh, feed, wh.path("first")).awaitTermination()
+    start_capture_landing(spark, wh, feed, wh.path("second")).awaitTermination()
+    refresh_tables(spark, wh)
+    assert read_envelopes(spark, wh.vehicle_responses).count() == 2
