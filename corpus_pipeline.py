@@ -40,7 +40,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document and the text that they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sentencepiece_codec.decode(sentencepiece_codec.encode(docs, model), model)
+    return sentencepiece_codec.encode(docs, model, decoded=True)
 
 
 STAGES = [

@@ -69,7 +69,7 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The token ids of every document, and the text decoded from them."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sentencepiece_codec.decode(sentencepiece_codec.encode(documents(spark, folder), model), model)
+    return sentencepiece_codec.encode(documents(spark, folder), model, decoded=True)
 
 
 def private_spans(spark: SparkSession, folder: str) -> DataFrame:

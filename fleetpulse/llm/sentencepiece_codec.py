@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.textbytes import row_runs
+from fleetpulse.llm.textbytes import kept_by_worker, row_runs
 
 SPACE = "▁"
 _MARKED = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]*)")
 #: Words a worker remembers before it starts afresh, and letters indexed at a time.
-HELD, INDEXED = 400_000, 200_000
+HELD, INDEXED = 600_000, 200_000
 _NEVER = 1 << 40
 
 
@@ -97,6 +97,9 @@ class PieceCodec:
         self.searched = sorted(self.left)
         self.sizes = np.array([len(p) for p in self.searched])
         self.piece_ids = np.array([normal[p] for p in self.searched], np.int32)
+        self.all_bytes = np.frombuffer(b"".join(self.bytes), np.uint8)
+        self.byte_counts = np.array([len(b) for b in self.bytes])
+        self.byte_starts = np.cumsum(self.byte_counts) - self.byte_counts
         self.apart = _Pairs(self)
         self.forget()
         keys = [self.letters[[ord(c) for c in p]].tobytes() for p in self.searched]
@@ -216,20 +219,22 @@ class PieceCodec:
         """Starts with no word known."""
         self.known, self.pool, self.counts, self.starts = _Numbers(), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def decode_all(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
+        """The texts of many lists of ids, given in one array and by their lengths."""
+        sizes = self.byte_counts[ids]
+        ends = np.cumsum(sizes)
+        held = self.all_bytes[np.repeat(self.byte_starts[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
+        bounds = np.concatenate([[0], ends])[np.cumsum([0, *counts])].tolist()
+        return [held[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(bounds, bounds[1:])]
+
     def decode(self, ids: list[int] | None) -> str:
         """The text of some ids. Ids of control pieces stand for nothing."""
         held = b"".join(map(self.bytes.__getitem__, ids or ())).decode(errors="replace")
         return held.removeprefix(" ")
 
 
-_codecs: dict[bytes, PieceCodec] = {}
-
-
 def _codec(model: bytes) -> PieceCodec:
-    if model not in _codecs:
-        _codecs.clear()
-        _codecs[model] = PieceCodec(model)
-    return _codecs[model]
+    return kept_by_worker(model, lambda: PieceCodec(model))
 
 
 def _model(frame: DataFrame, file: str):
@@ -237,8 +242,11 @@ def _model(frame: DataFrame, file: str):
         return frame.sparkSession.sparkContext.broadcast(held.read())
 
 
-def encode(documents: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id and token_ids. Null and empty texts have an empty list."""
+def encode(documents: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """One row per document: id and token_ids. Null and empty texts have an empty list.
+
+    With `decoded`, also text, decoded from the ids, as `decode` gives it.
+    """
     model = _model(documents, model_file)
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
@@ -247,9 +255,12 @@ def encode(documents: DataFrame, model_file: str, id_col: str = "doc_id", text_c
         for run in row_runs(batches, "text"):
             ids, counts = codec.encode(run.column("text").to_pylist())
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([run.column("id"), lists], names=["id", "token_ids"])
+            columns = {"id": run.column("id"), "token_ids": lists}
+            if decoded:
+                columns["text"] = pa.array(codec.decode_all(ids, counts), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return rows.mapInArrow(encoded, f"id {rows.schema['id'].dataType.simpleString()}, token_ids array<int>").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(encoded, f"id {rows.schema['id'].dataType.simpleString()}, token_ids array<int>" + ", text string" * decoded).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, model_file: str, id_col: str = "doc_id") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,17 @@ def row_runs(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2
             yield batch.slice(start)
 
 
+_kept: dict = {}
+
+
+def kept_by_worker(key: Hashable, make: Callable):
+    """An object that a Python worker keeps for its next tasks. A worker keeps one, to bound its memory."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in one array, and the offsets where each text begins (null: empty)."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.textbytes import row_runs
+from fleetpulse.llm.textbytes import kept_by_worker, row_runs
 
 #: The split that byte-level BPE tokenizers make before merging.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -66,9 +66,6 @@ class PieceCounter:
         return [sum(n * pieces[t] for t, n in found.items()) + added for found, added in each]
 
 
-_counters: dict[str, PieceCounter] = {}
-
-
 def token_counts(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_bytes (UTF-8) and n_tokens, without begin or end tokens.
 
@@ -80,10 +77,7 @@ def token_counts(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_i
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if definition.value not in _counters:
-            _counters.clear()
-            _counters[definition.value] = PieceCounter(definition.value)
-        counter = _counters[definition.value]
+        counter = kept_by_worker(definition.value, lambda: PieceCounter(definition.value))
         for run in row_runs(batches, "text", 4 << 20):
             texts = run.column("text")
             sizes = pa.compute.fill_null(pa.compute.binary_length(texts), 0).cast(pa.int64())

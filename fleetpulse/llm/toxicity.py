@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.textbytes import row_runs
+from fleetpulse.llm.textbytes import kept_by_worker, row_runs
 
 WORD = re.compile(r"\w+")
 #: Words on each side of a match that count as its context.
@@ -32,7 +32,7 @@ OPENING, CLOSING = "\"“„«‘‹", "\"”“»’›"
 REPORTING = frozenset("said says wrote called calls word term quote quoted sagte schrieb nannte wort begriff dijo escribió llamó palabra dit écrit appelé mot".split())
 ADDRESSING = frozenset("you your youre du dich dir ihr tú tu te usted eres vous toi es".split())
 #: Distinct words a worker remembers before it starts afresh.
-HELD = 500_000
+HELD = 300_000
 
 
 @dataclass
@@ -227,7 +227,8 @@ def fit(documents: DataFrame, labels: DataFrame, most_rows: int = 20_000, id_col
     return ToxicityModel(terms, exceptions, _logistic(np.stack(sample["features"]), sample["id"].to_numpy(float)))
 
 
-_lexicons: dict[tuple, _Known] = {}
+def _known(model: ToxicityModel) -> _Known:
+    return kept_by_worker((*model.terms, *sorted(model.exceptions)), lambda: _Known(FuzzyLexicon(model.terms, model.exceptions)))
 
 
 def _weighed(rows: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -236,11 +237,7 @@ def _weighed(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = held.value
-        key = (*model.terms, *sorted(model.exceptions))
-        if key not in _lexicons:
-            _lexicons.clear()
-            _lexicons[key] = _Known(FuzzyLexicon(model.terms, model.exceptions))
-        known = _lexicons[key]
+        known = _known(model)
         for run in row_runs(batches, "text"):
             each = [_features(match_weights(t, known), len(t)) if t else _features([], 0) for t in run.column("text").to_pylist()]
             scores = 1 / (1 + np.exp(-np.clip(np.array(each) @ model.coefficients, -30, 30)))
@@ -260,7 +257,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     held, schema = documents.sparkSession.sparkContext.broadcast(model), documents.schema
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Known(FuzzyLexicon(held.value.terms, held.value.exceptions))
+        known = _known(held.value)
         for run in row_runs(batches, text_col):
             each = np.array([_features(match_weights(t, known), len(t)) if t else _features([], 0) for t in run.column(text_col).to_pylist()])
             yield run.filter(pa.array(1 / (1 + np.exp(-np.clip(each @ held.value.coefficients, -30, 30))) < threshold))

@@ -18,6 +18,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(docs, spark):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     assert {i: r.token_ids for i, r in found.items()} == dict(enumerate(library.encode(texts)))
     assert {i: r.text for i, r in found.items()} == dict(enumerate(texts))
+    assert by_id(encode(docs(texts), MODEL, decoded=True)) == found
 
 
 def test_null_and_empty_table(docs):
