@@ -10,9 +10,10 @@ ODD = [None, "", " ", "   \n\n  x ", "it's they'LL 've''s", "<|endoftext|>", "a<
        "ñandú Größe 東京    x", "👩‍👩‍👧 é", "1234567890 12,5", "\t\ttab\r\nline", "!!!??? ...", "word " * 30_000, "x" * 5_000]
 
 
-def test_counts_equal_the_tokenizer(docs):
+@pytest.mark.parametrize("common", [1, 20, 1_000_000])  # from all pre-tokens joined by a shuffle to none
+def test_counts_equal_the_tokenizer(docs, common):
     whole = Tokenizer.from_file(FILE)
-    found = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts(docs(ODD), FILE).collect()}
+    found = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts(docs(ODD), FILE, common=common).collect()}
     assert found == {i: (len((t or "").encode()), len(whole.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(ODD)}
 
 
@@ -27,3 +28,8 @@ def test_empty_table_and_other_tokenizers(docs):
     assert token_counts(docs([]), FILE).collect() == []
     with pytest.raises(Exception, match="byte-level"):
         token_counts(docs(["a"]), FILE.replace("byte_bpe_50k", "word_bpe_49k")).collect()
+
+
+def test_repeated_rows_are_counted_each(docs):
+    found = token_counts(docs(["one two", "one two", None], [7, 7, 7]), FILE, common=1).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_tokens) for r in found) == [(7, 0, 0), (7, 7, 2), (7, 7, 2)]
