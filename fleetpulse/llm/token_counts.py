@@ -117,12 +117,11 @@ def token_counts(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_i
                 sums.append(count)
                 rest.append(rare)
             sizes = pc.fill_null(pc.binary_length(run.column("text")), 0).cast(pa.int64())
-            yield pa.RecordBatch.from_arrays([run.column("id"), sizes, pa.array(sums, pa.int64()), pa.array(rest, pa.map_(pa.string(), pa.int64()))], names=["id", "n_bytes", "n_tokens", "rare"])
+            yield pa.RecordBatch.from_arrays([run.column("id"), sizes, pa.array(sums, pa.int64()), pa.array(rest, pa.map_(pa.string(), pa.int32()))], names=["id", "n_bytes", "n_tokens", "rare"])
 
     kind = rows.schema["id"].dataType.simpleString()
     # stored, so that a row keeps its number when a task is repeated
-    marked = stored(rows.mapInArrow(counted, f"id {kind}, n_bytes long, n_tokens long, rare map<string, long>").withColumn("row", F.monotonically_increasing_id()))
-    rare = marked.where(F.size("rare") > 0).select("row", "id", "n_bytes", "n_tokens", F.explode("rare").alias("token", "times"))
-    summed = rare.join(table.select("token", "pieces"), "token").groupBy("row", "id", "n_bytes", "n_tokens").agg(F.sum(F.col("times") * F.col("pieces")).alias("more"))
-    whole = marked.where(F.size("rare") == 0).select("id", "n_bytes", "n_tokens")
-    return whole.unionByName(summed.select("id", "n_bytes", (F.col("n_tokens") + F.col("more")).alias("n_tokens"))).withColumnRenamed("id", id_col)
+    marked = stored(rows.mapInArrow(counted, f"id {kind}, n_bytes long, n_tokens long, rare map<string, int>").withColumn("row", F.monotonically_increasing_id()))
+    rare = marked.select("row", F.explode("rare").alias("token", "times"))
+    more = rare.join(table.select("token", "pieces"), "token").groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("more"))
+    return marked.join(more, "row", "left").select(F.col("id").alias(id_col), "n_bytes", (F.col("n_tokens") + F.coalesce("more", F.lit(0))).alias("n_tokens"))
