@@ -114,12 +114,16 @@ def train(samples: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 800, windows_each: int = 6) -> ByteNetwork | None:
     """Trains a network on at most `per_language` texts of each language and `windows_each` windows of each text.
 
-    Texts are picked by a hash of their content; windows lie evenly over the whole text. Rows
-    without text or language are left out. Returns None if no row is left.
+    Distinct texts are picked by a hash of their content; windows lie evenly over the whole text.
+    Rows without text or language are left out. Returns None if no row is left.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and length(trim(text)) > 0")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    picked = rows.withColumn("place", place).where(F.col("place") <= per_language)
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and length(trim(text)) > 0").withColumn("hash", F.xxhash64("text"))
+    # About twice as many texts as are wanted are ranked, whatever the input's size. `texts` has a row for each language.
+    texts = rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    near = rows.join(F.broadcast(texts), "lang").where(F.pmod("hash", F.lit(1 << 30)) * F.col("texts") < F.lit((2 * per_language + 100) * (1 << 30)))
+    distinct = near.groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    picked = distinct.withColumn("place", place).where(F.col("place") <= per_language)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in row_runs(batches, "text"):
