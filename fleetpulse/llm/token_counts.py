@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,6 +28,11 @@ from fleetpulse.llm.textbytes import row_runs
 
 #: The split that byte-level BPE tokenizers make before merging.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Texts of Latin letters, digits and common punctuation are split alike, and twice as fast, without Unicode properties.
+_LETTERS, _NUMBERS, _SPACES = r"A-Za-zªµºÀ-ÖØ-öø-ɏ", r"0-9²³¹¼½¾", r"\t-\r \x85\xa0"
+_LATIN = re.compile(r"[\0-\u024f\u2010-\u2027\u2030-\u205e]*+").fullmatch
+_LATIN_PRE_TOKENS = re.compile(
+    rf" ?[{_LETTERS}]++| ?[{_NUMBERS}]++|'(?:[stmd]|re|ve|ll)| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]++|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+").findall
 #: A pre-token is common if it makes up one in this many of all occurrences, so no more than this many are.
 COMMON = 1_000_000
 #: Letters in the longest pre-token that is broadcast.
@@ -43,10 +49,14 @@ class Splitter:
         split = parts["pre_tokenizer"] or {}
         if parts["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
             raise ValueError("only plain byte-level BPE tokenizers are supported")
-        self.find = regex.compile(PRE_TOKENS).findall
+        self.any_text = regex.compile(PRE_TOKENS).findall
         added = sorted((t["content"] for t in parts["added_tokens"]), key=len, reverse=True)
         self.added = regex.compile("|".join(map(regex.escape, added))) if added else None
 
+    def find(self, text: str) -> list[str]:
+        """The pre-tokens of a text without added tokens."""
+        return _LATIN_PRE_TOKENS(text) if _LATIN(text) else self.any_text(text)
+
     def __call__(self, text: str | None) -> tuple[list[str], int]:
         """The pre-tokens of a text, and the number of added tokens in it, which are one token each."""
         if not text:

@@ -1,9 +1,11 @@
 import os
+import random
 
 import pytest
+import regex
 from tokenizers import Tokenizer
 
-from fleetpulse.llm.token_counts import token_counts
+from fleetpulse.llm.token_counts import PRE_TOKENS, Splitter, token_counts
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = [None, "", " ", "   \n\n  x ", "it's they'LL 've''s", "<|endoftext|>", "a<|endoftext|> b<|endoftext|><|endoftext|>", "<|endoftext |>",
@@ -33,3 +35,14 @@ def test_empty_table_and_other_tokenizers(docs):
 def test_repeated_rows_are_counted_each(docs):
     found = token_counts(docs(["one two", "one two", None], [7, 7, 7]), FILE, common=1).collect()
     assert sorted((r.doc_id, r.n_bytes, r.n_tokens) for r in found) == [(7, 0, 0), (7, 7, 2), (7, 7, 2)]
+
+
+def test_latin_texts_are_split_like_any_others():
+    with open(FILE, encoding="utf-8") as file:
+        split = Splitter(file.read())
+    expected = regex.compile(PRE_TOKENS).findall
+    letters = [chr(c) for c in (*range(0x250), *range(0x2010, 0x2028), *range(0x2030, 0x205F))]
+    rng = random.Random(3)
+    texts = [f"{a}{c}{b}{c}{c}" for c in letters for a in ("a", "1", " ", ".") for b in ("z", "9", "  ", "'s")]
+    texts += ["".join(rng.choices([*letters, *"  'sdmtrevl19."], k=40)) for _ in range(5000)]
+    assert [split.find(t) for t in texts] == [expected(t) for t in texts]
