@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import half_up_ratio_tenths, hour_start, mean_of_tenths, tenths
-from fleetpulse.operators.speeds import DEFAULT_SEGMENT_SECONDS, derive_speeds
+from fleetpulse.operators.speeds import DEFAULT_SEGMENT_SECONDS, derive_speeds, with_last_reading_before
 from fleetpulse.schemas import KPI_COLUMNS, ROUTE_HOUR_COLUMNS
 
 # percentile_approx accuracy: the returned median's rank is within n / 10000
 # of the lower median's, and exact below 10,000 speeds per group.
 MEDIAN_ACCURACY = 10000
+_READING = ["vehicle_id", "vehicle_timestamp", "ingested_at", "route", "pattern_dist_ft", "is_delayed"]
 
 
 def route_hour_aggregates(positions: DataFrame, segment_seconds: int | None = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
@@ -23,8 +24,10 @@ def route_hour_aggregates(positions: DataFrame, segment_seconds: int | None = DE
     is percentile_approx, whose sketches merge map-side, so a busy route is
     pre-aggregated before it is shuffled.
     """
-    cols = ["vehicle_id", "vehicle_timestamp", "ingested_at", "route", "pattern_dist_ft", "is_delayed"]
-    speeds = derive_speeds(positions.select(*cols), segment_seconds)
+    return _aggregated(derive_speeds(positions.select(*_READING), segment_seconds))
+
+
+def _aggregated(speeds: DataFrame) -> DataFrame:
     speed = F.col("derived_speed_mph")
     grouped = speeds.groupBy(hour_start(F.col("vehicle_timestamp")).alias("hour"), F.col("route")).agg(
         F.count(F.lit(1)).alias("observation_count"),
@@ -64,3 +67,17 @@ def route_performance(positions: DataFrame, dimension: DataFrame,
                       segment_seconds: int | None = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
     """Hourly route KPIs with route names: the rows of the KPI table."""
     return attach_route_names(route_hour_aggregates(positions, segment_seconds), dimension)
+
+
+def latest_hour_performance(positions: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The rows of route_performance for the greatest hour, from that hour's readings.
+
+    Of the history, only each vehicle's last reading before the hour is
+    needed, for the speed of its first reading in it. Those are a map-side
+    aggregate, so no older reading is shuffled. Without any timed reading
+    there are no rows.
+    """
+    readings = positions.select(*_READING)
+    start = readings.agg(hour_start(F.max("vehicle_timestamp"))).scalar()
+    speeds = derive_speeds(with_last_reading_before(readings, start), segment_seconds=None)
+    return attach_route_names(_aggregated(speeds.filter(F.col("vehicle_timestamp") >= start)), dimension)

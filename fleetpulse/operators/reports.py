@@ -2,6 +2,7 @@
 
 Current-hour reports start from latest_hour_kpis: the greatest hour in the
 KPI rows, taken before any threshold, with no fallback to an earlier hour.
+Callers that built the KPI rows of that hour alone pass latest_only=True.
 Every ranking breaks ties by route and then route name, NULLs first, so the
 output is deterministic.
 """
@@ -18,12 +19,15 @@ MIN_OBS_RANKING = 5
 MIN_OBS_HEATMAP = 3
 
 
-def latest_hour_kpis(kpis: DataFrame) -> DataFrame:
+def latest_hour_kpis(kpis: DataFrame, latest_only: bool = False) -> DataFrame:
     """KPI rows of the greatest non-NULL hour; none if no row has an hour.
 
     The one-row maximum is joined back on equality, which plans as a
-    broadcast of exactly one row.
+    broadcast of exactly one row. With latest_only, kpis holds no other hour
+    and is returned as it is.
     """
+    if latest_only:
+        return kpis
     latest = kpis.agg(F.max("hour").alias("_latest_hour"))
     return kpis.join(latest, kpis["hour"] == latest["_latest_hour"], "inner").drop("_latest_hour")
 
@@ -32,10 +36,10 @@ def _route_ties() -> list:
     return [F.col("route").asc_nulls_first(), F.col("route_name").asc_nulls_first()]
 
 
-def slowest_routes(kpis: DataFrame, k: int = 10) -> DataFrame:
+def slowest_routes(kpis: DataFrame, k: int = 10, latest_only: bool = False) -> DataFrame:
     """The k slowest routes of the latest hour; routes without a speed first."""
     return (
-        latest_hour_kpis(kpis)
+        latest_hour_kpis(kpis, latest_only)
         .orderBy(F.col("avg_speed_mph").asc_nulls_first(), *_route_ties())
         .limit(k)
         .select("route", "route_name", "avg_speed_mph", "median_speed_mph", "delay_rate_pct",
@@ -43,10 +47,11 @@ def slowest_routes(kpis: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def most_delayed_routes(kpis: DataFrame, k: int = 10, min_obs: int = MIN_OBS_RANKING) -> DataFrame:
+def most_delayed_routes(kpis: DataFrame, k: int = 10, min_obs: int = MIN_OBS_RANKING,
+                        latest_only: bool = False) -> DataFrame:
     """The k routes of the latest hour with the highest delay rate."""
     return (
-        latest_hour_kpis(kpis)
+        latest_hour_kpis(kpis, latest_only)
         .filter(F.col("observation_count") >= min_obs)
         .orderBy(F.col("delay_rate_pct").desc_nulls_last(), *_route_ties())
         .limit(k)
@@ -54,13 +59,13 @@ def most_delayed_routes(kpis: DataFrame, k: int = 10, min_obs: int = MIN_OBS_RAN
     )
 
 
-def speed_ranking(kpis: DataFrame, min_obs: int = MIN_OBS_RANKING) -> DataFrame:
+def speed_ranking(kpis: DataFrame, min_obs: int = MIN_OBS_RANKING, latest_only: bool = False) -> DataFrame:
     """Every route of the latest hour with enough observations, slowest first.
 
     The rank window has no partition: it runs over one hour's routes only.
     """
     order = [F.col("avg_speed_mph").asc_nulls_first(), *_route_ties()]
-    ranked = latest_hour_kpis(kpis).filter(F.col("observation_count") >= min_obs)
+    ranked = latest_hour_kpis(kpis, latest_only).filter(F.col("observation_count") >= min_obs)
     return ranked.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "route", "route_name", "route_color", "avg_speed_mph", "median_speed_mph", "delay_rate_pct",
@@ -68,10 +73,10 @@ def speed_ranking(kpis: DataFrame, min_obs: int = MIN_OBS_RANKING) -> DataFrame:
     ).orderBy("rank")
 
 
-def busiest_routes(kpis: DataFrame, k: int = 10) -> DataFrame:
+def busiest_routes(kpis: DataFrame, k: int = 10, latest_only: bool = False) -> DataFrame:
     """The k routes of the latest hour with the most active vehicles."""
     return (
-        latest_hour_kpis(kpis)
+        latest_hour_kpis(kpis, latest_only)
         .orderBy(F.col("unique_vehicles").desc_nulls_last(), *_route_ties())
         .limit(k)
         .select("route", "route_name", "unique_vehicles", "avg_speed_mph", "delay_rate_pct")
@@ -104,9 +109,9 @@ def network_trend(kpis: DataFrame) -> DataFrame:
     )
 
 
-def network_overview(kpis: DataFrame) -> DataFrame:
+def network_overview(kpis: DataFrame, latest_only: bool = False) -> DataFrame:
     """Exactly one row for the latest hour; with no KPI rows, count 0 and NULLs."""
-    return _network_means(latest_hour_kpis(kpis), []).select(
+    return _network_means(latest_hour_kpis(kpis, latest_only), []).select(
         "as_of_hour", "routes_active", "total_buses", "network_avg_speed_mph", "network_delay_rate_pct"
     )
 

@@ -129,6 +129,18 @@ def with_previous_reading_plain(positions: DataFrame, extra: tuple[str, ...] = (
     return rows
 
 
+def with_last_reading_before(positions: DataFrame, start: Column) -> DataFrame:
+    """The readings from start on, and each vehicle's last timed reading before it.
+
+    Earlier readings keep only the columns that order and measure them; the
+    others are NULL. Readings without a time are left out: as predecessors
+    they give no speed, like a missing one.
+    """
+    order = F.struct(*_order_columns())  # compares field by field, NULL first
+    last = positions.filter(F.col(_TS) < start).groupBy(_VID).agg(F.max(order).alias("last"))
+    return positions.filter(F.col(_TS) >= start).unionByName(last.select(_VID, "last.*"), allowMissingColumns=True)
+
+
 def with_speed(df: DataFrame) -> DataFrame:
     """Adds forward_dist_ft, elapsed_seconds and derived_speed_mph.
 

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from fleetpulse.operators import kpis
 from fleetpulse.operators.speeds import vehicle_speeds, with_previous_reading, with_previous_reading_plain, with_speed
 from fleetpulse.sources import POSITIONS, read_input
 from tests.builders import at, positions
@@ -99,3 +100,24 @@ def test_carried_extra_column_equals_plain(spark):
     got = sorted(map(tuple, with_previous_reading(pos, 900, extra=("route",)).select(*cols).collect()), key=repr)
     want = sorted(map(tuple, with_previous_reading_plain(pos, extra=("route",)).select(*cols).collect()), key=repr)
     assert got == want
+
+
+def test_latest_hour_needs_each_vehicles_last_earlier_reading(spark):
+    """Five miles in ten hours since a reading of the day before; ties go to the later ingestion."""
+    def row(vid, ts, dist, ingested=None, route="1"):
+        return {"vehicle_id": vid, "vehicle_timestamp": ts, "ingested_at": ingested or ts or at("09:59"), "route": route,
+                "pattern_dist_ft": dist, "is_delayed": False}
+    day_before = at("23:30") - timedelta(days=1)
+    pos = positions(spark, [
+        row("A", day_before, 1000.0, ingested=at("01:00")), row("A", day_before, 9000.0, ingested=at("00:30")),
+        row("A", at("09:30"), 1000.0 + 5 * 5280),
+        row(None, at("08:50"), 0.0), row(None, at("09:20"), 5280.0, route="2"), row(None, None, 10.0),
+        row("B", None, 0.0), row("B", at("09:00"), 5280.0, route="3"),
+        row("C", at("08:00"), 0.0), row("C", at("08:30"), 5280.0),
+    ])
+    dimension = spark.createDataFrame([("1", "Harbor", "#336699")], "route_id string, route_name string, route_color string")
+    found = kpis.latest_hour_performance(pos, dimension)
+    rows = sorted((r.hour, r.route, r.route_name, r.observation_count, r.unique_vehicles, r.avg_speed_mph) for r in found.collect())
+    assert rows == [(at("09:00"), "1", "Harbor", 1, 1, 0.5), (at("09:00"), "2", None, 1, 0, 2.0),
+                    (at("09:00"), "3", None, 1, 1, None)]
+    assert kpis.latest_hour_performance(pos.limit(0), dimension).count() == 0
