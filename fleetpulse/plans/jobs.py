@@ -3,9 +3,10 @@
 Each function takes a SparkSession and a folder holding the input tables
 (vehicle_responses, route_responses, vehicle_positions, response_captures)
 and returns a DataFrame. Read-only jobs compute straight from the folder.
-Jobs that load tables first copy the stored tables they need into a fresh
-warehouse under the shared checkpoint folder, run the load there, and
-return the loaded table read back, so the folder itself is never written.
+Jobs that load tables do so in a fresh warehouse under the shared
+checkpoint folder, so the folder itself is never written. Stored tables that
+a load only reads are read in place, and rows that it adds are returned
+together with the stored ones; only a whole refresh copies its tables first.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from fleetpulse.operators import audits, reports, routes, speeds, staging
 from fleetpulse.plans import refresh
 from fleetpulse.plans.dashboard import dashboard_panel_rows
 from fleetpulse.plans.warehouse import (
-    Warehouse, append, ensure_layers, read_envelopes, shared_scratch, write_load,
+    Warehouse, append, create_if_absent, ensure_layers, ensure_namespace, read_envelopes, write_load,
 )
-from fleetpulse.sources import CAPTURES, POSITIONS, ROUTE_RESPONSES, VEHICLE_RESPONSES, read_input
+from fleetpulse.sources import CAPTURES, POSITIONS, ROUTE_RESPONSES, VEHICLE_RESPONSES, read_input, table_path
 
 
 def _kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,13 +30,26 @@ def _kpis(spark: SparkSession, folder: str) -> DataFrame:
     return kpi_ops.route_performance(positions, dimension)
 
 
-def seeded_warehouse(spark: SparkSession, folder: str, label: str, tables: tuple[str, ...]) -> Warehouse:
-    """A fresh warehouse holding copies of the given stored tables."""
+def _latest_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    positions = read_input(spark, folder, POSITIONS)
+    dimension = routes.stage_route_dimension(read_input(spark, folder, ROUTE_RESPONSES))
+    return kpi_ops.latest_hour_performance(positions, dimension)
+
+
+def seeded_warehouse(spark: SparkSession, folder: str, label: str, copied: tuple[str, ...] = (),
+                     attached: tuple[str, ...] = ()) -> Warehouse:
+    """A fresh warehouse holding copies of some stored tables, and others in place.
+
+    Attached tables are the folder's own files: loads may read but not write them.
+    """
     wh = Warehouse.fresh(spark, label)
-    ensure_layers(spark, wh)
     targets = {VEHICLE_RESPONSES: wh.vehicle_responses, ROUTE_RESPONSES: wh.route_responses,
                POSITIONS: wh.vehicle_positions}
-    for name in tables:
+    for name in attached:
+        ensure_namespace(spark, wh, targets[name].split(".")[0])
+        create_if_absent(spark, targets[name], read_input(spark, folder, name).schema, table_path(folder, name))
+    ensure_layers(spark, wh)
+    for name in copied:
         if name == POSITIONS:
             append(spark, read_input(spark, folder, name), targets[name])
         else:
@@ -47,44 +61,42 @@ def seeded_warehouse(spark: SparkSession, folder: str, label: str, tables: tuple
 
 def land_vehicle_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The raw vehicle table after appending the vehicle-feed captures."""
-    wh = seeded_warehouse(spark, folder, "land-vehicles", (VEHICLE_RESPONSES,))
-    captures = read_input(spark, folder, CAPTURES).filter(F.col("endpoint") == "getvehicles")
-    refresh.land_captures(spark, wh, captures)
-    return read_envelopes(spark, wh.vehicle_responses)
+    wh = seeded_warehouse(spark, folder, "land-vehicles")
+    refresh.land_captures(spark, wh, read_input(spark, folder, CAPTURES).filter(F.col("endpoint") == "getvehicles"))
+    return read_input(spark, folder, VEHICLE_RESPONSES).unionByName(read_envelopes(spark, wh.vehicle_responses))
 
 
 def land_route_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The raw route table after appending the route-list captures."""
-    wh = seeded_warehouse(spark, folder, "land-routes", (ROUTE_RESPONSES,))
-    captures = read_input(spark, folder, CAPTURES).filter(F.col("endpoint") == "getroutes")
-    refresh.land_captures(spark, wh, captures)
-    return read_envelopes(spark, wh.route_responses)
+    wh = seeded_warehouse(spark, folder, "land-routes")
+    refresh.land_captures(spark, wh, read_input(spark, folder, CAPTURES).filter(F.col("endpoint") == "getroutes"))
+    return read_input(spark, folder, ROUTE_RESPONSES).unionByName(read_envelopes(spark, wh.route_responses))
 
 
 def stage_vehicle_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The positions table after an insert-only merge of the raw history."""
-    wh = seeded_warehouse(spark, folder, "stage-positions", (VEHICLE_RESPONSES, POSITIONS))
-    refresh.stage_vehicle_positions(spark, wh)
-    return spark.table(wh.vehicle_positions)
+    wh = seeded_warehouse(spark, folder, "stage-positions")
+    append(spark, new_vehicle_positions(spark, folder), wh.vehicle_positions)
+    return read_input(spark, folder, POSITIONS).unionByName(spark.table(wh.vehicle_positions))
 
 
 def rebuild_vehicle_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The positions table built on a first run from the raw history alone."""
-    wh = seeded_warehouse(spark, folder, "rebuild-positions", (VEHICLE_RESPONSES,))
-    refresh.stage_vehicle_positions(spark, wh)
+    wh = seeded_warehouse(spark, folder, "rebuild-positions")
+    refresh.insert_new_positions(spark, wh, read_input(spark, folder, VEHICLE_RESPONSES))
     return spark.table(wh.vehicle_positions)
 
 
 def stage_route_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The route dimension table replaced from the newest route envelope."""
-    wh = seeded_warehouse(spark, folder, "stage-routes", (ROUTE_RESPONSES,))
+    wh = seeded_warehouse(spark, folder, "stage-routes", attached=(ROUTE_RESPONSES,))
     refresh.stage_routes(spark, wh)
     return spark.table(wh.route_dimension)
 
 
 def build_route_performance(spark: SparkSession, folder: str) -> DataFrame:
     """The KPI table replaced from the stored positions and route dimension."""
-    wh = seeded_warehouse(spark, folder, "route-performance", (ROUTE_RESPONSES, POSITIONS))
+    wh = seeded_warehouse(spark, folder, "route-performance", attached=(ROUTE_RESPONSES, POSITIONS))
     refresh.stage_routes(spark, wh)
     refresh.build_route_performance(spark, wh)
     return spark.table(wh.route_performance)
@@ -110,10 +122,7 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_panels(spark: SparkSession, folder: str) -> DataFrame:
     """Every dashboard panel, read from one stored KPI table, in long form."""
-    wh = seeded_warehouse(spark, folder, "dashboard", (ROUTE_RESPONSES, POSITIONS))
-    refresh.stage_routes(spark, wh)
-    refresh.build_route_performance(spark, wh)
-    return dashboard_panel_rows(spark.table(wh.route_performance))
+    return dashboard_panel_rows(build_route_performance(spark, folder))
 
 
 # Staging without writes ----------------------------------------------------
@@ -180,14 +189,14 @@ def route_performance_skip_failed(spark: SparkSession, folder: str) -> DataFrame
 
 def latest_hour_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """KPI rows of the latest hour."""
-    return reports.latest_hour_kpis(_kpis(spark, folder))
+    return _latest_kpis(spark, folder)
 
 
 # Reports -------------------------------------------------------------------
 
 def slowest_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten slowest routes of the latest hour."""
-    return reports.slowest_routes(_kpis(spark, folder))
+    return reports.slowest_routes(_latest_kpis(spark, folder), latest_only=True)
 
 
 def slowest_routes_from_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,12 +206,12 @@ def slowest_routes_from_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_delayed_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most delayed routes of the latest hour with at least five observations."""
-    return reports.most_delayed_routes(_kpis(spark, folder), k=10)
+    return reports.most_delayed_routes(_latest_kpis(spark, folder), k=10, latest_only=True)
 
 
 def most_delayed_routes_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's fifteen most delayed routes of the latest hour."""
-    return reports.most_delayed_routes(_kpis(spark, folder), k=15)
+    return reports.most_delayed_routes(_latest_kpis(spark, folder), k=15, latest_only=True)
 
 
 def network_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,17 +221,17 @@ def network_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def network_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One-row network snapshot of the latest hour."""
-    return reports.network_overview(_kpis(spark, folder))
+    return reports.network_overview(_latest_kpis(spark, folder), latest_only=True)
 
 
 def speed_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Routes of the latest hour with at least five observations, slowest first."""
-    return reports.speed_ranking(_kpis(spark, folder))
+    return reports.speed_ranking(_latest_kpis(spark, folder), latest_only=True)
 
 
 def busiest_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten routes with the most active vehicles in the latest hour."""
-    return reports.busiest_routes(_kpis(spark, folder))
+    return reports.busiest_routes(_latest_kpis(spark, folder), latest_only=True)
 
 
 def route_heatmap(spark: SparkSession, folder: str) -> DataFrame:

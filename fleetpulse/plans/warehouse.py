@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from fleetpulse.schemas import ENVELOPE, ENVELOPE_COLUMNS, POSITION
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+LOAD_COLUMN = "load_id"
 
 
 def shared_scratch(spark: SparkSession) -> str:
@@ -132,26 +133,34 @@ def _write_counted(df: DataFrame, write) -> int:
     return int(seen.get.get("rows", 0))
 
 
+def _fitted(df: DataFrame, table: str) -> DataFrame:
+    """df with the columns of table, load partition aside, after adding df's new ones to table."""
+    session = df.sparkSession
+    fields = lambda schema: {f.name: f for f in schema.fields if f.name != LOAD_COLUMN}
+    given, known = fields(df.schema), fields(session.table(table).schema)
+    new = [f for name, f in given.items() if name not in known]
+    if new:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
+        session.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
+        known = fields(session.table(table).schema)
+    return df.select(*[F.col(f"`{name}`") if name in given else F.lit(None).cast(f.dataType).alias(name)
+                       for name, f in known.items()])
+
+
 def append(spark: SparkSession, df: DataFrame, table: str) -> int:
     """Append df to table by column name, adding any new columns first."""
-    current = spark.table(table).schema
-    known = {f.name for f in current.fields}
-    extra = [f for f in df.schema.fields if f.name not in known]
-    if extra:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in extra)
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
-        current = spark.table(table).schema
-    present = {f.name for f in df.schema.fields}
-    aligned = df.select(
-        *[F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in current.fields]
-    )
-    return _write_counted(aligned, lambda d: d.write.insertInto(table))
+    return _write_counted(_fitted(df, table), lambda d: d.write.insertInto(table))
 
 
 def replace(df: DataFrame, table: str, location: str) -> int:
-    """Replace table's data and schema with df, at location."""
+    """Replace table's data and schema with df, at location.
+
+    df is computed in full, into the checkpoint folder, before the old rows
+    go: if the computation fails, the table keeps them.
+    """
+    shared_scratch(df.sparkSession)
     return _write_counted(
-        df, lambda d: d.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(table))
+        df.checkpoint(), lambda d: d.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(table))
 
 
 def refresh_tables(spark: SparkSession, warehouse: Warehouse) -> None:
@@ -174,9 +183,6 @@ def open_table(spark: SparkSession, table: str, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
-LOAD_COLUMN = "load_id"
-
-
 def create_raw_if_absent(spark: SparkSession, table: str, location: str) -> bool:
     """Create a raw envelope table, partitioned by load, if absent.
 
@@ -204,15 +210,16 @@ def write_load(spark: SparkSession, envelopes: DataFrame, table: str, load_id: s
     """Write envelopes as the table's load_id partition; rows written.
 
     The partition is overwritten, never appended to, so a replayed load is
-    idempotent. The count reads back just that partition.
+    idempotent. Columns that the table lacks are added to it first; earlier
+    loads hold NULL there. The count reads back just that partition.
     """
     view = f"_fleetpulse_load_{uuid.uuid4().hex}"
     session = envelopes.sparkSession
-    envelopes.select(*ENVELOPE_COLUMNS).createOrReplaceTempView(view)
+    _fitted(envelopes, table).createOrReplaceTempView(view)
     try:
         session.sql(
             f"INSERT OVERWRITE TABLE {table} PARTITION ({LOAD_COLUMN} = '{load_id}') "
-            f"SELECT {', '.join(ENVELOPE_COLUMNS)} FROM {view}"
+            f"SELECT * FROM {view}"
         )
     finally:
         session.catalog.dropTempView(view)

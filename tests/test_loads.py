@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.plans import refresh
-from fleetpulse.plans.warehouse import Warehouse, append, ensure_layers, read_envelopes, write_load
+from fleetpulse.plans.warehouse import Warehouse, append, ensure_layers, read_envelopes, replace, write_load
 from tests.builders import (
     at, captures, envelopes, hand_worked_route_envelopes, hand_worked_vehicle_envelopes, positions, vehicle,
     vehicles_body,
@@ -137,3 +137,22 @@ def test_interrupted_batch_is_staged_on_the_next_run(spark, warehouse):
     assert refresh.stage_vehicle_positions(spark, warehouse) == 1
     assert spark.table(warehouse.vehicle_positions).filter(F.col("vehicle_id") == "V9").count() == 1
     assert refresh.stage_vehicle_positions(spark, warehouse) == 0
+
+
+def test_raw_load_accepts_new_columns(spark, warehouse):
+    env = hand_worked_route_envelopes(spark)
+    write_load(spark, env, warehouse.route_responses, "first")
+    assert write_load(spark, env.withColumn("region", F.lit("north")), warehouse.route_responses, "second") == 2
+    assert write_load(spark, env, warehouse.route_responses, "third") == 2
+    found = spark.table(warehouse.route_responses).groupBy("load_id", "region").count().collect()
+    assert sorted(map(tuple, found)) == [("first", None, 2), ("second", "north", 2), ("third", None, 2)]
+    assert read_envelopes(spark, warehouse.route_responses).count() == 6
+
+
+def test_failed_replace_keeps_the_old_rows(spark, warehouse):
+    table, location = warehouse.route_dimension, warehouse.location_of(warehouse.route_dimension)
+    assert replace(spark.range(3), table, location) == 3
+    with pytest.raises(Exception, match="stopped halfway"):
+        replace(spark.range(5).withColumn("id", F.when(F.col("id") < 4, F.col("id")).otherwise(
+            F.raise_error(F.lit("stopped halfway")).cast("long"))), table, location)
+    assert sorted(r.id for r in spark.table(table).collect()) == [0, 1, 2]
