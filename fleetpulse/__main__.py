@@ -8,6 +8,7 @@
 The package must be importable (installed, or shipped with --py-files);
 `python -m fleetpulse ...` takes the same arguments. The warehouse
 namespaces default to transit_raw, transit_stage and transit_gold.
+On a cluster, spark.checkpoint.dir must name a folder that all executors share.
 """
 
 from __future__ import annotations
