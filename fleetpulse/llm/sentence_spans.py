@@ -1,9 +1,10 @@
 """Removes passages that repeat across documents, by hashing runs of consecutive sentences.
 
-Every run of a few sentences is hashed. A run whose hash occurs before, in a document with a
-smaller id or earlier in the same one, is a repeat, and its sentences go. Only one row for each
-run, without text, takes part in the global grouping; after it, a bitmap of fixed size keeps runs
-that occur once from being shuffled again.
+Runs of a few sentences are hashed; where sentences are short, a run takes in more of them until it
+has enough words. A run whose hash occurs before, in a document with a smaller id or earlier in the
+same one, is a repeat, and its sentences go. Only one row for each run, without text, takes part in
+the global grouping; after it, a bitmap of fixed size keeps runs that occur once from being shuffled
+again.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.storage import stored
 from fleetpulse.llm.textbytes import HashFilter, SpanHashes, Words, row_runs
 
-#: Sentences in a run, and the fewest words that make a run worth hashing.
+#: The fewest sentences and the fewest words in a run.
 SENTENCES, WORDS = 2, 8
 
 
@@ -45,12 +47,21 @@ class Sentences:
         """The number of each sentence in its text."""
         return np.arange(len(self.owners)) - np.searchsorted(self.owners, self.owners)
 
-    def runs(self, length: int, fewest_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """(first sentence, hash) of each run of `length` sentences in one text with enough words."""
-        first = np.arange(max(0, len(self.owners) - length + 1))
-        begin, end = self.first_word[first], self.first_word[first + length]
-        first = first[(self.owners[first] == self.owners[first + length - 1]) & (end - begin >= fewest_words)]
-        return first, SpanHashes(self.words.hashes).of(self.first_word[first], self.first_word[first + length])
+    def runs(self, fewest: int, fewest_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(first sentence, sentence after the last, hash) of the shortest runs in one text with enough sentences and words.
+
+        One begins and one ends at each sentence, if the text has room for it. Together they cover
+        every longer passage up to both of its ends.
+        """
+        n, begin = len(self.owners), self.first_word
+        each = np.arange(n)
+        stop = np.maximum(each + fewest, np.searchsorted(begin, begin[:-1] + fewest_words))
+        start = np.minimum(each + 1 - fewest, np.searchsorted(begin, begin[1:] - fewest_words, "right") - 1)
+        forward = stop <= np.searchsorted(self.owners, self.owners, "right")
+        backward = start >= np.searchsorted(self.owners, self.owners)
+        backward[backward] = stop[start[backward]] != each[backward] + 1  # else it is there already
+        first, after = np.append(each[forward], start[backward]), np.append(stop[forward], each[backward] + 1)
+        return first, after, SpanHashes(self.words.hashes).of(begin[first], begin[after])
 
     def cuts(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each sentence begins and ends in the bytes, white space before it included."""
@@ -62,35 +73,37 @@ class Sentences:
 
 
 def _hashed(rows: DataFrame, sentences: int, words: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
-    """(hash, id, place) of every run, or of those whose hash is wanted. `wanted` is a broadcast filter."""
+    """(hash, id, place, length) of every run, or of those whose hash is wanted. `wanted` is a broadcast filter."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in row_runs(batches, "text"):
             found = Sentences(run.column("text"))
-            first, hashes = found.runs(sentences, words)
+            first, after, hashes = found.runs(sentences, words)
             if wanted is not None:
                 held = wanted.value(hashes)
-                first, hashes = first[held], hashes[held]
+                first, after, hashes = first[held], after[held], hashes[held]
             ids = run.column("id").take(pa.array(found.owners[first]))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), ids, pa.array(found.place()[first].astype(np.int32))], names=["hash", "id", "place"])
+            places, lengths = found.place()[first].astype(np.int32), (after - first).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), ids, pa.array(places), pa.array(lengths)], names=["hash", "id", "place", "length"])
 
-    return rows.mapInArrow(hashed, f"hash long, id {rows.schema['id'].dataType.simpleString()}, place int")
+    return rows.mapInArrow(hashed, f"hash long, id {rows.schema['id'].dataType.simpleString()}, place int, length int")
 
 
 def repeated_runs(documents: DataFrame, sentences: int = SENTENCES, words: int = WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, places): the first sentence of every run in a document that occurs earlier."""
+    """(id, runs): the first sentence and the length of every run in a document that occurs earlier."""
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     groups = _hashed(rows, sentences, words).groupBy("hash").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("n"))
     several = stored(groups.where("n > 1").select("hash", "first"))
     wanted = documents.sparkSession.sparkContext.broadcast(HashFilter(several.select("hash")))
     later = _hashed(rows, sentences, words, wanted).join(several, "hash").where(F.struct("id", "place") != F.col("first"))
-    return later.groupBy("id").agg(F.collect_set("place").alias("places"))
+    return later.groupBy("id").agg(F.collect_set(F.struct("place", "length")).alias("runs"))
 
 
 def without_repeats(documents: DataFrame, sentences: int = SENTENCES, words: int = WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_sentences, n_removed and the text that is left.
 
-    Removes every sentence in a run of `sentences` consecutive ones, of `words` words or more
-    together, that occurs earlier; the first occurrence stays. Case and punctuation don't count.
+    Removes every sentence in a passage of at least `sentences` consecutive ones, with at least
+    `words` words together, that occurs earlier; the first occurrence stays. Of a passage that
+    repeats within itself, one turn stays. Case and punctuation don't count.
     Null texts stay null. Rows without an id are left as they are; rows that repeat an id with the
     same text are treated alike.
     """
@@ -101,11 +114,13 @@ def without_repeats(documents: DataFrame, sentences: int = SENTENCES, words: int
         for run in row_runs(batches, "text"):
             found = Sentences(run.column("text"))
             bounds = np.searchsorted(found.owners, np.arange(run.num_rows + 1))
-            gone = np.zeros(len(found.owners) + sentences, bool)
-            for row, places in enumerate(run.column("places").to_pylist()):
-                for k in range(sentences if places else 0):
-                    gone[bounds[row] + np.array(places) + k] = True
-            gone = gone[:len(found.owners)]
+            runs = run.column("runs")
+            repeats = runs.flatten()
+            first = repeats.field("place").to_numpy() + np.repeat(bounds[:-1], pc.fill_null(pc.list_value_length(runs), 0).to_numpy())
+            depth = np.zeros(len(found.owners) + 1, np.int64)
+            np.add.at(depth, first, 1)
+            np.add.at(depth, first + repeats.field("length").to_numpy(), -1)
+            gone = np.cumsum(depth[:-1]) > 0
             texts = run.column("text").to_pylist()
             starts, stops = found.cuts()
             for row in np.unique(found.owners[gone]).tolist():

@@ -6,7 +6,7 @@ from tests.llm.conftest import by_id
 
 
 def expected(texts, run=2, fewest=8):
-    """{id: text left} by comparing all runs of sentences."""
+    """{id: text left} by comparing all passages of `run` sentences or more."""
     split = {i: [s for s in re.findall(r"(?s).*?(?:\n|[.!?](?=\s|$)|$)", t or "") if s] for i, t in enumerate(texts)}
     for i, parts in split.items():  # parts without a word belong to the next sentence
         joined, held = [], ""
@@ -20,9 +20,10 @@ def expected(texts, run=2, fewest=8):
     seen, gone = {}, set()
     for i, (parts, _) in split.items():
         for k in range(len(parts) - run + 1):
-            key = sum((plain(p) for p in parts[k:k + run]), ())
-            if len(key) >= fewest and seen.setdefault(key, (i, k)) != (i, k):
-                gone |= {(i, k + d) for d in range(run)}
+            for end in range(k + run, len(parts) + 1):
+                key = sum((plain(p) for p in parts[k:end]), ())
+                if len(key) >= fewest and seen.setdefault(key, (i, k)) != (i, k):
+                    gone |= {(i, d) for d in range(k, end)}
     return {i: "".join(p for k, p in enumerate(parts) if (i, k) not in gone) + rest for i, (parts, rest) in split.items()}
 
 
@@ -45,3 +46,10 @@ def test_odd_rows(docs):
     assert found[7].text == "" and found[8].n_sentences == 60_000
     assert without_repeats(docs([])).collect() == []
     assert [r.text for r in without_repeats(docs([passage, passage], [None, None])).collect()] == [passage] * 2
+
+
+def test_long_passage_of_one_word_sentences(docs):
+    passage = " ".join(f"Word{i}!" for i in range(150))
+    ends = "One two three four five six seven. Eight nine ten. Eleven. Twelve."
+    found = by_id(without_repeats(docs([passage, f"Before. {passage} After.", ends, f"Before. {ends} After."])), "text")
+    assert found == {0: passage, 1: "Before. After.", 2: ends, 3: "Before. After."}
