@@ -1,7 +1,8 @@
 """Removes passages that repeat across documents, by hashing runs of consecutive sentences.
 
 Runs of a few sentences are hashed; where sentences are short, a run takes in more of them until it
-has enough words. A run whose hash occurs before, in a document with a smaller id or earlier in the
+has enough words. Long sentences are cut into parts, which count as sentences, so that a passage
+of one long sentence is a run too. A run whose hash occurs before, in a document with a smaller id or earlier in the
 same one, is a repeat, and its sentences go. Only one row for each run, without text, takes part in
 the global grouping; after it, a bitmap of fixed size keeps runs that occur once from being shuffled
 again.
@@ -22,12 +23,15 @@ from fleetpulse.llm.textbytes import HashFilter, SpanHashes, Words, row_runs
 
 #: The fewest sentences and the fewest words in a run.
 SENTENCES, WORDS = 2, 8
+#: The most words in a sentence before it is cut; counted from its start, so that copies are cut alike.
+PART = 25
 
 
 class Sentences:
     """The sentences of a column of texts.
 
     A sentence ends at a line break, or at . ! or ? before white space, and holds at least a word.
+    After every 25 words of a longer one another begins.
     `first_word` has the first word of each and, last, the number of words; `owners` the row of each.
     """
 
@@ -40,7 +44,10 @@ class Sentences:
         passed = np.searchsorted(self.marks, words.starts)
         new = np.ones(len(words.starts), bool)
         new[1:] = (passed[1:] > passed[:-1]) | (words.owners[1:] != words.owners[:-1])
+        begins = np.flatnonzero(new)
+        new[(np.arange(len(new)) - np.repeat(begins, np.diff(begins, append=len(new)))) % PART == 0] = True
         self.first_word = np.append(np.flatnonzero(new), len(new))
+        self.cut_short = ~np.isin(self.first_word[1:], np.append(begins, len(new)))
         self.owners = words.owners[self.first_word[:-1]]
 
     def place(self) -> np.ndarray:
@@ -67,7 +74,7 @@ class Sentences:
         """Where each sentence begins and ends in the bytes, white space before it included."""
         last = self.words.ends[self.first_word[1:] - 1]
         stop = np.append(self.marks, len(self.words.data))[np.searchsorted(self.marks, last)] + 1
-        stop = np.minimum(stop, self.words.offsets[self.owners + 1])
+        stop = np.where(self.cut_short, last, np.minimum(stop, self.words.offsets[self.owners + 1]))
         start = np.append(0, stop[:-1]) if len(stop) else stop
         return np.maximum(start, self.words.offsets[self.owners]), stop
 
@@ -103,7 +110,8 @@ def without_repeats(documents: DataFrame, sentences: int = SENTENCES, words: int
 
     Removes every sentence in a passage of at least `sentences` consecutive ones, with at least
     `words` words together, that occurs earlier; the first occurrence stays. Of a passage that
-    repeats within itself, one turn stays. Case and punctuation don't count.
+    repeats within itself, one turn stays. Case and punctuation don't count. Every 25 words of a
+    longer sentence count as a sentence, in the numbers too.
     Null texts stay null. Rows without an id are left as they are; rows that repeat an id with the
     same text are treated alike.
     """

@@ -53,3 +53,16 @@ def test_long_passage_of_one_word_sentences(docs):
     ends = "One two three four five six seven. Eight nine ten. Eleven. Twelve."
     found = by_id(without_repeats(docs([passage, f"Before. {passage} After.", ends, f"Before. {ends} After."])), "text")
     assert found == {0: passage, 1: "Before. After.", 2: ends, 3: "Before. After."}
+
+
+def test_passage_of_one_long_sentence(docs):
+    for n in (26, 50, 51, 60):
+        passage = ", ".join(f"word{i}" for i in range(n)) + "."
+        found = by_id(without_repeats(docs([f"One before. {passage} One after.", f"Two before. {passage} Two after.", f"Three before.\n{passage}"])), "text")
+        assert found == {0: f"One before. {passage} One after.", 1: "Two before. Two after.", 2: "Three before."}
+
+
+def test_long_sentence_that_goes_on_differently(docs):
+    shared = " ".join(f"ñu{i}" for i in range(50))
+    found = by_id(without_repeats(docs([f"{shared} one.", f"{shared}, then another end."])), "text")
+    assert found == {0: f"{shared} one.", 1: ", then another end."}
