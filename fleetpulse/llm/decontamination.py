@@ -1,6 +1,7 @@
 """Finds benchmark items inside documents.
 
-Windows as long as an item slide over each document. Windows and items have SimHash fingerprints
+Windows as long as an item slide over each document; a document shorter than the item is one window
+as a whole. Windows and items have SimHash fingerprints
 of 64 bits over their shingles of five words. Fingerprints are cut into blocks: if two differ in
 at most r bits, one of m blocks differs in at most r // m, so looking up the blocks of a window
 among all blocks that close to an item's finds every item within the radius. The similarity of
@@ -55,14 +56,14 @@ def fingerprints(shingles: np.ndarray) -> np.ndarray:
 _WINDOW = "words int, fingerprint long, shingles array<long>"
 
 
-def _windows(words: Words, ids: pa.Array, starts: np.ndarray, length: int) -> pa.RecordBatch:
-    """The windows of `length` words that begin at some words."""
+def _windows(words: Words, ids: pa.Array, starts: np.ndarray, length: int, sought: int | None = None) -> pa.RecordBatch:
+    """The windows of `length` words that begin at some words, for items of `sought` words (as many, if not given)."""
     shingles = words.runs(SHINGLE)[starts[:, None] + np.arange(length - SHINGLE + 1)]
     held = weighted(shingles)
     offsets = np.arange(len(held) + 1, dtype=np.int32) * held.shape[1]
     lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(held.reshape(-1).view(np.int64)))
     owners = pa.array(words.owners[starts])
-    return pa.RecordBatch.from_arrays([ids.take(owners), pa.array(np.full(len(held), length, np.int32)), pa.array(fingerprints(held)), lists], names=["id", "words", "fingerprint", "shingles"])
+    return pa.RecordBatch.from_arrays([ids.take(owners), pa.array(np.full(len(held), sought or length, np.int32)), pa.array(fingerprints(held)), lists], names=["id", "words", "fingerprint", "shingles"])
 
 
 def item_shingles(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -80,7 +81,7 @@ def item_shingles(benchmark: DataFrame, item_col: str = "item_id", text_col: str
 
 
 def similar_windows(documents: DataFrame, items: DataFrame, similarity: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The windows of documents that share enough shingles with the items to be similar to one."""
+    """The windows of documents that share enough shingles with the items to be similar to one. `words` is the length of the items to compare."""
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lengths = sorted(r.words for r in items.select("words").distinct().collect())  # as many as the longest item has words
     shared = documents.sparkSession.sparkContext.broadcast(HashFilter(items.select(F.explode("shingles")), 1 << 24))
@@ -90,7 +91,13 @@ def similar_windows(documents: DataFrame, items: DataFrame, similarity: float, i
         for run in row_runs(batches, "text"):
             words = Words(run.column("text"))
             hits = np.flatnonzero(shared.value(mixed(words.runs(SHINGLE))))
+            sizes, begin = np.diff(words.first), words.first[:-1]
+            inside = np.searchsorted(hits, begin + np.maximum(sizes - SHINGLE + 1, 0)) - np.searchsorted(hits, begin)
             for length in lengths if len(hits) else ():
+                enough = inside >= share / 2 * (sizes + length - 2 * (SHINGLE - 1)) - 1e-9
+                short = np.flatnonzero((sizes >= SHINGLE) & (sizes < length) & enough)
+                for size in np.unique(sizes[short]).tolist():
+                    yield _windows(words, run.column("id"), begin[short[sizes[short] == size]], size, length)
                 need, held = int(np.ceil(share * (length - SHINGLE + 1) - 1e-9)), length - SHINGLE + 1
                 if len(hits) < need:
                     continue
@@ -109,8 +116,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float =
     """Pairs (id, item, similarity) of documents and the items that they hold.
 
     Words are runs of letters and digits, whatever their case; similarity is the weighted Jaccard
-    index over shingles of five words of the document's most similar window. Items and texts with
-    fewer than five words, and nulls, match nothing. Repeated rows and items give one pair.
+    index over shingles of five words of the document's most similar window. Windows have as many
+    words as the item; a shorter document is compared as a whole. Items and texts with fewer than
+    five words, and nulls, match nothing. Repeated rows and items give one pair.
     """
     items = stored(item_shingles(benchmark, item_col, text_col))
     windows = stored(similar_windows(documents, items, similarity, id_col, text_col).withColumn("window", F.xxhash64("shingles")))
@@ -127,7 +135,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float =
     content = windows.groupBy("window").agg(F.first("shingles").alias("shingles"))
     both = found.join(content, "window").join(items.select(F.col("id").alias("item"), F.col("shingles").alias("expected")), "item")
     shared = F.size(F.array_intersect("shingles", "expected"))
-    alike = both.select("window", "item", (shared / (2 * F.size("shingles") - shared)).alias("similarity")).where(F.col("similarity") >= similarity)
+    alike = both.select("window", "item", (shared / (F.size("shingles") + F.size("expected") - shared)).alias("similarity")).where(F.col("similarity") >= similarity)
     return windows.select("id", "window").join(alike, "window").groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(F.max("similarity").alias("similarity"))
 
 

@@ -36,15 +36,18 @@ def test_finds_what_brute_force_finds(docs, items):
             for _ in range(edits):
                 copy[RNG.choice([0, -1, RNG.randrange(len(copy))])] = "edited"
             documents.append(prose(30) + copy + prose(30))
+    shortened = [texts[0][:-1], texts[0][3:], texts[0][:-10], texts[1][1:-2], texts[1][:45], texts[2][:-1]]
+    documents += shortened
     expected = {}
     for d, words in enumerate(documents):
         for i, item in enumerate(texts[:4]):
-            best = max((similarity(words[s:s + len(item)], item) for s in range(len(words) - len(item) + 1)), default=0)
+            best = max((similarity(words[s:s + len(item)], item) for s in range(max(1, len(words) - len(item) + 1)) if len(words) > 4), default=0)
             if best >= 0.8:
                 expected[d, i] = pytest.approx(best)
     found = contaminated(docs([", ".join(w).upper() for w in documents]), table)
     assert {(r.doc_id, r.item_id): r.similarity for r in found.collect()} == expected
     assert len(expected) > 8
+    assert [i for i in range(len(shortened)) if any(d == len(documents) - len(shortened) + i for d, _ in expected)] == [0, 1, 3, 5]
 
 
 def test_drops_only_documents_with_items(docs, items):
