@@ -27,7 +27,7 @@ from fleetpulse.llm.textbytes import HashFilter, Words, mixed, row_runs
 
 SHINGLE = 5
 #: Blocks of a fingerprint, and the greatest number of bits in which a window may differ from an item.
-BLOCKS, RADIUS = 8, 15
+BLOCKS, RADIUS = 8, 23
 
 
 def weighted(shingles: np.ndarray) -> np.ndarray:

@@ -1,8 +1,10 @@
 import random
 
+import pyarrow as pa
 import pytest
 
-from fleetpulse.llm.decontamination import contaminated, drop_contaminated
+from fleetpulse.llm.decontamination import contaminated, drop_contaminated, fingerprints, weighted
+from fleetpulse.llm.textbytes import Words
 
 RNG = random.Random(6)
 VOCABULARY = [f"w{i}" for i in range(400)]
@@ -60,3 +62,16 @@ def test_drops_only_documents_with_items(docs, items):
 def test_empty_tables(docs, items):
     assert contaminated(docs([]), items[1]).collect() == []
     assert contaminated(docs(["a b c d e f"]), items[1].limit(0)).collect() == []
+
+
+def test_finds_edited_copies_whose_fingerprints_differ_most(docs, spark):
+    mark = lambda words: int(fingerprints(weighted(Words(pa.array([" ".join(words)])).runs(5)[None, :])).view("u8")[0])
+    pairs = []
+    while len(pairs) < 5:
+        item = prose(49)
+        copy = [*item[:24], "edited", *item[25:]]
+        if (mark(item) ^ mark(copy)).bit_count() > 15:
+            pairs.append((item, copy))
+    table = spark.createDataFrame([(i, " ".join(item)) for i, (item, _) in enumerate(pairs)], "item_id long, text string")
+    found = contaminated(docs([" ".join(prose(9) + copy + prose(9)) for _, copy in pairs]), table)
+    assert {(r.doc_id, r.item_id): r.similarity for r in found.collect()} == {(i, i): pytest.approx(0.8) for i in range(5)}
