@@ -16,10 +16,10 @@ from fleetpulse.llm.storage import stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are toxic more likely than not, by a model learnt from the folder's labels."""
+    """Drops documents that a model learnt from the folder's labels predicts to be toxic."""
     labelled = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = toxicity.fit(labelled, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.drop_toxic(docs, model, threshold=0.5)
+    return toxicity.drop_toxic(docs, model)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
