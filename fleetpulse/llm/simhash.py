@@ -77,8 +77,9 @@ def links(marks: DataFrame, distance: int = 4, segments: int = 3, bucket: int =
     """Links (a, b) that connect all distinct values of `marks.fingerprint` within `distance` bits.
 
     Every pair whose segment value is shared by up to `bucket` fingerprints is linked itself. In
-    fuller buckets pairs would grow with the square, so their members are linked through every
-    point within half the distance of both, which connects the same fingerprints in linear space.
+    fuller buckets pairs would grow with the square, so their members are linked through points
+    between them, which connects the same fingerprints in linear space: a point's hub is a member
+    within half the distance, rounded down, and all within the rest of the distance are linked to it.
     """
     marks = marks.select("fingerprint").distinct()
     cuts = [64 * i // segments for i in range(segments + 1)]
@@ -99,9 +100,10 @@ def links(marks: DataFrame, distance: int = 4, segments: int = 3, bucket: int =
         return t.join(p, same & near & (F.col("a") != F.col("b"))).select("a", "b")
     pairs = table.join(full, key, "left_anti").alias("t").join(p, same & near & (F.col("a") != F.col("b"))).select("a", "b")
     crowded = table.join(full, key, "left_semi").select("a").unionByName(probes.join(full, key, "left_semi").select(F.col("b").alias("a"))).distinct()
-    around = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in _balls(64, distance // 2)])
+    around = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in _balls(64, distance - distance // 2)])
     points = crowded.select("a", F.explode(around).alias("mask")).select("a", F.col("a").bitwiseXOR(F.col("mask")).alias("point"))
-    hubs = points.groupBy("point").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    close = F.bit_count(F.col("a").bitwiseXOR(F.col("point"))) <= distance // 2
+    hubs = points.groupBy("point").agg(F.min(F.when(close, F.col("a"))).alias("b"), F.count("*").alias("n")).where("n > 1 and b is not null").drop("n")
     return pairs.unionByName(points.join(hubs, "point").where("a <> b").select("a", "b").distinct())
 
 

@@ -54,6 +54,17 @@ def test_links_connect_all_within_the_distance(spark):
     assert {frozenset(r) for r in links(frame).collect()} == expected
 
 
+def test_crowded_links_at_an_odd_distance(spark):
+    rng = random.Random(9)
+    values = [rng.getrandbits(63) for _ in range(6)]
+    values += [v ^ sum(1 << b for b in rng.sample(range(42, 63), flips)) for v in values for flips in (3, 3, 3, 4)]
+    near = lambda a, b: (a ^ b).bit_count() <= 3
+    found = links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), distance=3, bucket=3).collect()
+    assert all(near(*pair) for pair in found)
+    linked = {frozenset(pair) for pair in found}
+    assert least_reachable(values, lambda a, b: frozenset((a, b)) in linked) == least_reachable(values, near)
+
+
 def test_components_of_chains_stars_and_rings(spark):
     pairs = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 60)] + [(201, 202), (202, 203), (203, 201), (300, 300)]
     random.Random(2).shuffle(pairs)
