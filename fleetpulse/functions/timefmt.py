@@ -37,6 +37,11 @@ def hour_start(ts: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
+def day_of(ts: Column) -> Column:
+    """The UTC day holding ts, as a date; NULL stays NULL."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since the epoch, as a long."""
     return F.unix_seconds(ts)

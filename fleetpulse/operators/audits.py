@@ -8,13 +8,17 @@ endpoint or route never piles up in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import epoch_seconds, half_up_ratio_tenths, hour_start
-from fleetpulse.functions.payload import ROUTE_PATH, VEHICLE_PATH
+from fleetpulse.functions import (
+    epoch_seconds, half_up_ratio_tenths, hour_start, null_safe_key_columns, route_count, vehicle_elements, with_null_safe_key,
+)
 from fleetpulse.operators.speeds import DEFAULT_SEGMENT_SECONDS, with_previous_reading
-from fleetpulse.operators.staging import spread_for_parsing
+from fleetpulse.operators.staging import dedupe_keyed, parse_vehicle_positions, spread_for_parsing
+from fleetpulse.schemas import POSITION_COLUMNS, POSITION_KEY
 
 # The feed reports vehicle times as its local wall-clock time (US Central).
 FEED_ZONE = "US/Central"
@@ -59,11 +63,8 @@ def ingest_latency(positions: DataFrame, feed_zone: str = FEED_ZONE,
 
 def _has_data(endpoint: Column, raw_json: Column) -> Column:
     """True when a body holds at least one vehicle or route element."""
-    vehicles = F.get_json_object(raw_json, VEHICLE_PATH)
-    route_list = F.get_json_object(raw_json, ROUTE_PATH)
-    has_vehicles = F.coalesce(F.json_array_length(vehicles) > 0, vehicles.startswith("{"), F.lit(False))
-    has_routes = F.coalesce(F.json_array_length(route_list) > 0, F.lit(False))
-    return F.when(endpoint == "getroutes", has_routes).otherwise(has_vehicles)
+    found = F.when(endpoint == "getroutes", route_count(raw_json)).otherwise(F.size(vehicle_elements(raw_json)))
+    return F.coalesce(found > 0, F.lit(False))
 
 
 def feed_failure_rate(*envelope_tables: DataFrame) -> DataFrame:
@@ -96,6 +97,30 @@ def feed_failure_rate(*envelope_tables: DataFrame) -> DataFrame:
     ).orderBy("endpoint", "hour")
 
 
+def audit_stored_positions(envelopes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keys whose stored positions differ from what the raw envelopes give today.
+
+    'missing' keys are only in the envelopes, 'unbacked' ones only in the table; of a
+    'different' key, no stored row equals the rebuilt one, and differing_columns names the
+    columns in which none even has its value. Repeated stored rows are counted before the
+    join, so a key that was stored many times is one row there.
+    """
+    keys = null_safe_key_columns(POSITION_KEY)
+    rebuilt = dedupe_keyed(parse_vehicle_positions(envelopes)).select(*keys, F.struct(*POSITION_COLUMNS).alias("rebuilt"))
+    counted = stored.groupBy(*POSITION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    held = with_null_safe_key(counted, POSITION_KEY).select(*keys, F.struct(*POSITION_COLUMNS).alias("stored"), "n")
+    names = [c for c in POSITION_COLUMNS if c not in POSITION_KEY]
+    same = {c: F.col("stored")[c].eqNullSafe(F.col("rebuilt")[c]) for c in names}
+    found = rebuilt.join(held, keys, "full_outer").groupBy(*keys).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("stored_rows"), F.max(F.col("rebuilt").isNotNull()).alias("rebuilt"),
+        F.max(reduce(Column.__and__, same.values())).alias("equal"), *[F.max(s).alias(f"same_{c}") for c, s in same.items()])
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"same_{c}"), c) for c in names]))
+    finding = F.when(F.col("stored_rows") == 0, "missing").when(~F.col("rebuilt"), "unbacked").when(~F.col("equal"), "different")
+    return found.select(
+        *[F.when(~F.col(f"_n_{k}"), F.col(f"_k_{k}")).alias(k) for k in POSITION_KEY], finding.alias("finding"), "stored_rows",
+        F.when(finding == "different", differing).alias("differing_columns")).filter("finding is not null")
+
+
 def vehicle_route_changes(positions: DataFrame, segment_seconds: int = DEFAULT_SEGMENT_SECONDS) -> DataFrame:
     """Route changes between a vehicle's consecutive readings, per hour.
 

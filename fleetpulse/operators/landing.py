@@ -17,12 +17,13 @@ VEHICLES_ENDPOINT = "getvehicles"
 ROUTES_ENDPOINT = "getroutes"
 
 
-def envelopes_from_captures(captures: DataFrame, endpoint: str) -> DataFrame:
+def envelopes_from_captures(captures: DataFrame, endpoint: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """One envelope per capture of the endpoint, repeats kept.
 
     ingested_at is the capture time; http_status is the status as text, or
     'unknown' when there was none; raw_json is the body for a 200 with a
-    body, otherwise {"error": <masked failure text>}.
+    body, otherwise {"error": <masked failure text>}. Capture columns named in
+    extra are kept beside them.
     """
     ok = (F.col("status") == 200) & F.col("body").isNotNull()
     return captures.filter(F.col("endpoint") == endpoint).select(
@@ -30,4 +31,5 @@ def envelopes_from_captures(captures: DataFrame, endpoint: str) -> DataFrame:
         F.lit(endpoint).alias("endpoint"),
         F.coalesce(F.col("status").cast("string"), F.lit("unknown")).alias("http_status"),
         F.when(ok, F.col("body")).otherwise(error_body(F.col("error"))).alias("raw_json"),
+        *extra,
     )

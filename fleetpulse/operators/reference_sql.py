@@ -355,6 +355,16 @@ REFRESH_BATCH_SQL = (
     f"WITH {_REFRESHED_RAW}, {_SPEEDS}, {_AGGREGATES}, {_dimension('raw_routes')}, {_KPIS} {_KPI_SELECT}"
 )
 
+_COMPARED = "observation_count, unique_vehicles, avg_speed_mph, delay_rate_pct, delayed_obs_count"
+REFRESH_KPI_CHANGES_SQL = f"""
+WITH old AS (WITH {_STORED_POS}, {_SPEEDS}, {_AGGREGATES} SELECT * FROM aggregates),
+now AS (WITH {_REFRESHED_RAW}, {_SPEEDS}, {_AGGREGATES} SELECT * FROM aggregates)
+SELECT n.hour, n.route, CASE WHEN o.observation_count IS NULL THEN 'added' ELSE 'changed' END AS change,
+       {", ".join(f"n.{c}" for c in _COMPARED.split(", "))}, {", ".join(f"o.{c} AS old_{c}" for c in _COMPARED.split(", "))}
+FROM now n LEFT JOIN old o ON n.hour IS NOT DISTINCT FROM o.hour AND n.route IS NOT DISTINCT FROM o.route
+WHERE {" OR ".join(f"n.{c} IS DISTINCT FROM o.{c}" for c in _COMPARED.split(", "))}
+"""
+
 LOAD_ROW_COUNTS_SQL = f"""WITH {_REFRESHED_RAW}, {_SPEEDS}, {_AGGREGATES}, {_dimension('raw_routes')}, {_KPIS}
 SELECT 'vehicle_responses' AS table_name, count(*) AS rows_written FROM landed WHERE endpoint = 'getvehicles'
 UNION ALL SELECT 'route_responses', count(*) FROM landed WHERE endpoint = 'getroutes'
@@ -404,6 +414,53 @@ REFRESH_INCREMENTAL_SQL = (
 
 STREAM_STAGE_POSITIONS_SQL = STAGE_VEHICLE_POSITIONS_SQL
 
+STREAM_CURRENT_POSITIONS_SQL = f"""
+WITH {_staged('vehicle_responses')}
+SELECT {_POSITION_COLS} FROM deduped WHERE vehicle_id IS NOT NULL AND vehicle_timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY vehicle_timestamp DESC) = 1
+"""
+
+LAND_WITH_NEW_COLUMN_SQL = f"""
+WITH {_LANDED.replace("SELECT captured_at", "SELECT status, captured_at")}
+SELECT ingested_at, endpoint, http_status, raw_json, status FROM landed WHERE endpoint IN ('getvehicles', 'getroutes')
+UNION ALL SELECT ingested_at, endpoint, http_status, raw_json, NULL FROM vehicle_responses
+UNION ALL SELECT ingested_at, endpoint, http_status, raw_json, NULL FROM route_responses
+"""
+
+_AUDITED = [c for c in _POSITION_COLS.split(", ") if c not in ("vehicle_id", "vehicle_timestamp")]
+AUDIT_STORED_POSITIONS_SQL = f"""
+WITH {_staged('vehicle_responses')},
+pairs AS (
+    SELECT coalesce(d.vehicle_id, p.vehicle_id) AS vehicle_id,
+           coalesce(d.vehicle_timestamp, p.vehicle_timestamp) AS vehicle_timestamp,
+           d.ingested_at IS NOT NULL AS rebuilt, p.ingested_at IS NOT NULL AS stored,
+           {", ".join(f"p.{c} IS NOT DISTINCT FROM d.{c} AS same_{c}" for c in _AUDITED)}
+    FROM deduped d FULL JOIN vehicle_positions p
+      ON coalesce(d.vehicle_id, '~none') = coalesce(p.vehicle_id, '~none')
+     AND coalesce(d.vehicle_timestamp, TIMESTAMPTZ '1970-01-01') = coalesce(p.vehicle_timestamp, TIMESTAMPTZ '1970-01-01')
+),
+keys AS (
+    SELECT vehicle_id, vehicle_timestamp, bool_or(rebuilt) AS rebuilt, count(*) FILTER (WHERE stored) AS stored_rows,
+           bool_or({" AND ".join(f"same_{c}" for c in _AUDITED)}) AS equal,
+           list_filter([{", ".join(f"CASE WHEN NOT bool_or(same_{c}) THEN '{c}' END" for c in _AUDITED)}], lambda x: x IS NOT NULL) AS cols
+    FROM pairs GROUP BY vehicle_id, vehicle_timestamp
+)
+SELECT vehicle_id, vehicle_timestamp,
+       CASE WHEN stored_rows = 0 THEN 'missing' WHEN NOT rebuilt THEN 'unbacked' ELSE 'different' END AS finding, stored_rows,
+       CASE WHEN stored_rows > 0 AND rebuilt THEN cols END AS differing_columns
+FROM keys WHERE stored_rows = 0 OR NOT rebuilt OR NOT equal
+"""
+
+ROUTE_HOURS_VS_USUAL_SQL = f"""
+WITH hours AS ({ROUTE_HOUR_AGGREGATES_SQL})
+SELECT a.hour, a.route, a.avg_speed_mph, a.delay_rate_pct, count(b.hour) AS earlier_days, avg(b.avg_speed_mph) AS usual_speed_mph,
+       avg(b.delay_rate_pct) AS usual_delay_rate_pct,
+       CASE WHEN avg(b.avg_speed_mph) <> 0 THEN a.avg_speed_mph / avg(b.avg_speed_mph) END AS speed_ratio
+FROM hours a LEFT JOIN hours b
+  ON b.route IS NOT DISTINCT FROM a.route AND b.hour < a.hour AND (epoch(a.hour) - epoch(b.hour)) % 86400 = 0
+WHERE a.hour IS NOT NULL GROUP BY a.hour, a.route, a.avg_speed_mph, a.delay_rate_pct
+"""
+
 INGEST_LATENCY_SQL = """
 WITH timed AS (
     SELECT to_timestamp(floor(epoch(vehicle_timestamp) / 3600) * 3600) AS hour,

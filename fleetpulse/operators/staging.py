@@ -32,10 +32,14 @@ def parse_vehicle_positions(envelopes: DataFrame) -> DataFrame:
     are kept as sent; coordinates and heading are cast from their text and a
     bad value nulls only that column.
     """
-    v = F.col("v")
     envelopes = spread_for_parsing(envelopes.select("ingested_at", "raw_json"))
     return envelopes.select("ingested_at", F.explode(vehicle_elements(F.col("raw_json"))).alias("v")).select(
-        F.col("ingested_at"),
+        "ingested_at", *typed_fields(F.col("v")))
+
+
+def typed_fields(v: Column) -> list[Column]:
+    """The position columns of a vehicle element, all but ingested_at."""
+    return [
         v["vid"].alias("vehicle_id"),
         parse_feed_time(v["tmstmp"]).alias("vehicle_timestamp"),
         v["rt"].alias("route"),
@@ -49,7 +53,7 @@ def parse_vehicle_positions(envelopes: DataFrame) -> DataFrame:
         v["tatripid"].alias("trip_id"),
         v["tablockid"].alias("block_id"),
         v["zone"].alias("zone"),
-    )
+    ]
 
 
 def _survivor_order() -> list[Column]:
@@ -88,6 +92,17 @@ def dedupe_vehicle_positions(parsed: DataFrame) -> DataFrame:
     return dedupe_keyed(parsed).select(*POSITION_COLUMNS)
 
 
+def newest_positions(positions: DataFrame) -> DataFrame:
+    """One whole row per identified vehicle: its newest timed position.
+
+    Among copies of that reading the survivor is the same as in deduplication, so the rows may
+    come in any order and number of parts: the newest of the parts' newest is the newest of all.
+    """
+    newest = Window.partitionBy("vehicle_id").orderBy(F.desc("vehicle_timestamp"), *_survivor_order())
+    timed = positions.select(*POSITION_COLUMNS).dropna(subset=POSITION_KEY)
+    return timed.select("*", F.row_number().over(newest).alias("_place")).filter("_place = 1").select(*POSITION_COLUMNS)
+
+
 def stage_positions(envelopes: DataFrame) -> DataFrame:
     """Parse and deduplicate raw vehicle envelopes: the staged positions."""
     return dedupe_vehicle_positions(parse_vehicle_positions(envelopes))

@@ -11,15 +11,20 @@ together with the stored ones; only a whole refresh copies its tables first.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import kpis as kpi_ops
-from fleetpulse.operators import audits, reports, routes, speeds, staging
-from fleetpulse.plans import refresh
+from fleetpulse.operators import audits, bunching, reports, routes, speeds, staging, trips
+from fleetpulse.operators.faults import feed_faults
+from fleetpulse.operators.route_history import route_history
+from fleetpulse.plans import refresh, scrubbing
 from fleetpulse.plans.dashboard import dashboard_panel_rows
 from fleetpulse.plans.warehouse import (
-    Warehouse, append, create_if_absent, ensure_layers, ensure_namespace, read_envelopes, write_load,
+    LOAD_COLUMN, Warehouse, append, create_if_absent, current_version, ensure_layers, ensure_namespace, read_envelopes,
+    read_positions, replace, write_load,
 )
 from fleetpulse.sources import CAPTURES, POSITIONS, ROUTE_RESPONSES, VEHICLE_RESPONSES, read_input, table_path
 
@@ -77,14 +82,14 @@ def stage_vehicle_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The positions table after an insert-only merge of the raw history."""
     wh = seeded_warehouse(spark, folder, "stage-positions")
     append(spark, new_vehicle_positions(spark, folder), wh.vehicle_positions)
-    return read_input(spark, folder, POSITIONS).unionByName(spark.table(wh.vehicle_positions))
+    return read_input(spark, folder, POSITIONS).unionByName(read_positions(spark, wh.vehicle_positions))
 
 
 def rebuild_vehicle_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The positions table built on a first run from the raw history alone."""
     wh = seeded_warehouse(spark, folder, "rebuild-positions")
-    refresh.insert_new_positions(spark, wh, read_input(spark, folder, VEHICLE_RESPONSES))
-    return spark.table(wh.vehicle_positions)
+    refresh.insert_new_positions(spark, wh, read_input(spark, folder, VEHICLE_RESPONSES), whole_history=True)
+    return read_positions(spark, wh.vehicle_positions)
 
 
 def stage_route_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +163,79 @@ def route_dimension_skip_failed(spark: SparkSession, folder: str) -> DataFrame:
     return routes.route_dimension_skip_failed(read_input(spark, folder, ROUTE_RESPONSES))
 
 
+# Derived tables ------------------------------------------------------------
+
+def _replaced(spark: SparkSession, folder: str, label: str, table: str, rows: DataFrame) -> DataFrame:
+    """A derived table after replacing it with rows, in a fresh warehouse."""
+    wh = seeded_warehouse(spark, folder, label)
+    name = getattr(wh, table)
+    replace(rows, name, wh.location_of(name))
+    return spark.table(name)
+
+
+def build_trip_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of trips driven, from the stored positions."""
+    return _replaced(spark, folder, "trip-runs", "trip_runs", trips.trip_runs(read_input(spark, folder, POSITIONS)))
+
+
+def build_route_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of names, colours and displays, from all stored route lists."""
+    history = route_history(read_input(spark, folder, ROUTE_RESPONSES))
+    return _replaced(spark, folder, "route-history", "route_history", history)
+
+
+def quarantine_feed_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine table of faults in the raw vehicle envelopes; staging is not touched."""
+    return _replaced(spark, folder, "feed-faults", "feed_faults", feed_faults(read_input(spark, folder, VEHICLE_RESPONSES)))
+
+
+def scrub_stored_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Both raw tables after masking the API keys stored in them."""
+    wh = seeded_warehouse(spark, folder, "scrub", (VEHICLE_RESPONSES, ROUTE_RESPONSES))
+    scrubbing.scrub_stored_keys(spark, wh)
+    return read_envelopes(spark, wh.vehicle_responses).unionByName(read_envelopes(spark, wh.route_responses))
+
+
+def land_with_new_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Both raw tables after landing captures whose envelopes also carry the numeric status."""
+    wh = seeded_warehouse(spark, folder, "new-column")
+    refresh.land_captures(spark, wh, read_input(spark, folder, CAPTURES), extra=("status",))
+    landed = [spark.table(t).drop(LOAD_COLUMN) for t in (wh.vehicle_responses, wh.route_responses)]
+    stored = [read_input(spark, folder, name) for name in (VEHICLE_RESPONSES, ROUTE_RESPONSES)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [*landed, *stored])
+
+
+def refresh_kpi_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The route hours that one refresh added or corrected, with old and new values."""
+    wh = seeded_warehouse(spark, folder, "kpi-changes", (VEHICLE_RESPONSES, ROUTE_RESPONSES, POSITIONS))
+    refresh.build_route_hours(spark, wh)
+    before = spark.read.parquet(current_version(spark, wh.location_of(wh.route_hours)))
+    refresh.refresh_batch(spark, wh, read_input(spark, folder, CAPTURES))
+    return kpi_ops.changed_route_hours(before, spark.table(wh.route_hours))
+
+
+# Service quality -----------------------------------------------------------
+
+def slow_route_miles(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean speed on each mile of a route and direction, stops included."""
+    return trips.slow_route_miles(read_input(spark, folder, POSITIONS))
+
+
+def rider_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """How long riders wait for the next bus, per route, direction and hour."""
+    return trips.rider_waits(read_input(spark, folder, POSITIONS))
+
+
+def bus_bunching(spark: SparkSession, folder: str) -> DataFrame:
+    """How often buses run close behind another, per route and hour."""
+    return bunching.bus_bunching(read_input(spark, folder, POSITIONS))
+
+
+def route_hours_vs_usual(spark: SparkSession, folder: str) -> DataFrame:
+    """Every route hour beside the same hour of earlier days."""
+    return kpi_ops.route_hours_vs_usual(route_hour_aggregates(spark, folder))
+
+
 # Speeds and KPIs -----------------------------------------------------------
 
 def vehicle_speeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,6 +350,11 @@ def feed_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
                                     read_input(spark, folder, ROUTE_RESPONSES))
 
 
+def audit_stored_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored positions that are missing, unbacked or different, against the raw history."""
+    return audits.audit_stored_positions(read_input(spark, folder, VEHICLE_RESPONSES), read_input(spark, folder, POSITIONS))
+
+
 def vehicle_route_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Route changes between consecutive readings of stored positions, per hour."""
     return audits.vehicle_route_changes(read_input(spark, folder, POSITIONS))

@@ -51,9 +51,15 @@ VEHICLE_ELEMENT = T.StructType(
         T.StructField("zone", T.StringType()),
     ]
 )
-VEHICLE_ARRAY = T.ArrayType(VEHICLE_ELEMENT)
-# A body whose vehicle is one object instead of an array.
-LONE_VEHICLE = T.StructType([T.StructField("bustime-response", T.StructType([T.StructField("vehicle", VEHICLE_ELEMENT)]))])
+# The same elements with each field's JSON value as it was sent, to tell an absent, a null and an unreadable one apart.
+SENT_ELEMENT = T.StructType([T.StructField(f.name, T.VariantType()) for f in VEHICLE_ELEMENT.fields])
+
+
+def lone_vehicle(element: T.StructType) -> T.StructType:
+    """A body whose vehicle is one object instead of an array."""
+    return T.StructType([T.StructField("bustime-response", T.StructType([T.StructField("vehicle", element)]))])
+
+
 
 # Elements of bustime-response.routes.
 ROUTE_ELEMENT = T.StructType(

@@ -14,9 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.plans.jobs import seeded_warehouse
-from fleetpulse.plans.warehouse import Warehouse, ensure_layers, read_envelopes, refresh_tables, write_load
+from fleetpulse.plans.warehouse import Warehouse, ensure_layers, read_envelopes, read_positions, refresh_tables, write_load
 from fleetpulse.schemas import CAPTURE
 from fleetpulse.sources import CAPTURES, POSITIONS, ROUTE_RESPONSES, VEHICLE_RESPONSES, read_input
+from fleetpulse.streaming.current import start_current_positions
 from fleetpulse.streaming.feed import deliver, spans_by_day
 from fleetpulse.streaming.incremental import start_incremental_refresh
 from fleetpulse.streaming.landing import start_capture_landing
@@ -65,7 +66,22 @@ def stream_stage_positions(spark: SparkSession, folder: str) -> DataFrame:
 
     _in_two_waves(spans, write, lambda: start_position_staging(spark, wh, checkpoint).awaitTermination())
     refresh_tables(spark, wh)
-    return spark.table(wh.vehicle_positions)
+    return read_positions(spark, wh.vehicle_positions)
+
+
+def stream_current_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of newest positions after the raw vehicle table has streamed in."""
+    wh = Warehouse.fresh(spark, "stream-current")
+    ensure_layers(spark, wh)
+    checkpoint = wh.path("checkpoints", "current")
+    spans = spans_by_day(read_input(spark, folder, VEHICLE_RESPONSES), "ingested_at")
+
+    def write(span: DataFrame, i: int) -> None:
+        write_load(spark, span, wh.vehicle_responses, f"day-{i:05d}")
+
+    _in_two_waves(spans, write, lambda: start_current_positions(spark, wh, checkpoint).awaitTermination())
+    refresh_tables(spark, wh)
+    return spark.table(wh.current_positions)
 
 
 def refresh_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("vehicle_responses", "route_responses", "vehicle_positions", "response_captures")
 
@@ -16,46 +15,35 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
+def duckdb_rows(folder: str, sql: str):
+    """The result of a query as an Arrow table, which tells NULL and NaN apart."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con.execute(sql).fetchdf()
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def normalised(df: pd.DataFrame) -> list[tuple]:
-    rows = []
-    for rec in df.itertuples(index=False, name=None):
-        rows.append(tuple(_norm(None if (not isinstance(x, (list, tuple, dict, str)) and pd.isna(x)) else x)
-                          for x in rec))
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def differences(spark_df, expected: pd.DataFrame, limit: int = 5) -> str:
-    """Empty when both hold the same rows (as multisets), else a short report."""
-    got = spark_df.toPandas()
-    if list(got.columns) != list(expected.columns):
-        return f"columns differ: {list(got.columns)} vs {list(expected.columns)}"
-    a, b = normalised(got), normalised(expected)
-    if a == b:
-        return ""
-    extra = [r for r in a if r not in b][:limit]
-    missing = [r for r in b if r not in a][:limit]
-    return f"{len(a)} vs {len(b)} rows; only in spark: {extra}; only in reference: {missing}"
+    return con.execute(sql).to_arrow_table()
+
+
+def _rows(table) -> list[tuple]:
+    plain = lambda v: v.replace(tzinfo=None) if hasattr(v, "tzinfo") else float(v) if type(v).__name__ == "Decimal" else v
+    return [tuple(map(plain, row.values())) for row in table.to_pylist()]
+
+
+def _alike(a: tuple, b: tuple) -> bool:
+    """Equal but for the last digits of floating-point sums; NaN equals only NaN."""
+    near = lambda x, y: math.isclose(x, y, rel_tol=1e-9) or (math.isnan(x) and math.isnan(y))
+    return all(near(x, y) if isinstance(x, float) and isinstance(y, (int, float)) else x == y for x, y in zip(a, b, strict=True))
+
+
+def differences(spark_df, expected, ordered: bool = False) -> str:
+    """Empty when both hold the same rows, in the same order if asked for; else a short report."""
+    got = spark_df.toArrow()
+    if got.column_names != expected.column_names:
+        return f"columns differ: {got.column_names} vs {expected.column_names}"
+    a, b = _rows(got), _rows(expected)
+    if not ordered:
+        # Sums are left out of the order to the last digits, where both sides may differ.
+        key = lambda row: [(v is None, f"{v:.6g}" if isinstance(v, float) else str(v)) for v in row]
+        a, b = sorted(a, key=key), sorted(b, key=key)
+    wrong = [(x, y) for x, y in zip(a, b) if not _alike(x, y)][:5]
+    return f"{len(a)} vs {len(b)} rows; (spark, reference): {wrong}" if wrong or len(a) != len(b) else ""

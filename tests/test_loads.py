@@ -1,12 +1,15 @@
 """Loads into the layered warehouse: idempotence, first runs and row counts."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.kpis import changed_days, changed_route_hours, route_hour_aggregates
 from fleetpulse.plans import refresh
-from fleetpulse.plans.warehouse import Warehouse, append, ensure_layers, read_envelopes, replace, write_load
+from fleetpulse.plans.warehouse import Warehouse, append, attach_if_stored, ensure_layers, read_envelopes, replace, write_load
 from tests.builders import (
-    at, captures, envelopes, hand_worked_route_envelopes, hand_worked_vehicle_envelopes, positions, vehicle,
+    DAY, at, captures, envelopes, hand_worked_route_envelopes, hand_worked_vehicle_envelopes, positions, vehicle,
     vehicles_body,
 )
 
@@ -156,3 +159,68 @@ def test_failed_replace_keeps_the_old_rows(spark, warehouse):
         replace(spark.range(5).withColumn("id", F.when(F.col("id") < 4, F.col("id")).otherwise(
             F.raise_error(F.lit("stopped halfway")).cast("long"))), table, location)
     assert sorted(r.id for r in spark.table(table).collect()) == [0, 1, 2]
+
+
+def test_a_replace_stopped_in_its_last_step_leaves_a_whole_table(spark, warehouse, monkeypatch):
+    table, location = warehouse.route_dimension, warehouse.location_of(warehouse.route_dimension)
+    replace(spark.range(3), table, location)
+    reader = spark.table(table)
+
+    def stopped(*_):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as patch:
+        patch.setattr("fleetpulse.plans.warehouse._switch", stopped)
+        with pytest.raises(RuntimeError):
+            replace(spark.range(10), table, location)
+    assert spark.table(table).count() == 3
+    # A catalog that lost the table attaches the newest finished version; a running reader keeps its own.
+    spark.sql(f"DROP TABLE {table}")
+    assert attach_if_stored(spark, table, location) and spark.table(table).count() == 10
+    assert reader.count() == 3
+    replace(spark.table(table).selectExpr("id", "id * 2 AS twice"), table, location)
+    assert spark.table(table).agg({"twice": "sum"}).first()[0] == 90
+
+
+def test_a_merge_reads_only_the_days_it_touches(spark, warehouse):
+    append(spark, positions(spark, [{"ingested_at": at("07:00"), "vehicle_id": "V1", "vehicle_timestamp": at("08:05", day)}
+                                    for day in (DAY, DAY + timedelta(days=1))]), warehouse.vehicle_positions)
+    staged = positions(spark, [{"ingested_at": at("07:00"), "vehicle_id": "V1", "vehicle_timestamp": at("09:00")}])
+    near = refresh.stored_positions_near(spark.table(warehouse.vehicle_positions), staged)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    filters = plan[plan.index("PartitionFilters"):]
+    assert "reading_day" in filters.split("]")[0] and near.count() == 1
+
+
+def _reading(vehicle_id, hhmm, feet, day=DAY, route="10"):
+    return {"ingested_at": at("00:00"), "vehicle_id": vehicle_id, "vehicle_timestamp": hhmm and at(hhmm, day), "route": route, "pattern_dist_ft": feet}
+
+
+def test_kpis_of_changed_days_equal_a_full_rebuild(spark, warehouse):
+    """In-order, late and untimed readings, each followed by a refresh of the days they affect."""
+    days = [DAY + timedelta(days=d) for d in range(6)]
+    steps = [
+        ([_reading("V1", "23:50", 0.0), _reading("V2", "08:00", 0.0)], None),
+        ([_reading("V1", "00:10", 5280.0, days[1]), _reading("V1", "08:00", 9000.0, days[4]), _reading("V2", "09:00", 500.0, days[5])], [1, 4, 5]),
+        ([_reading("V1", "00:00", 2640.0, days[2])], [2, 4]),  # late: the vehicle's next reading is two days on
+        ([_reading(None, None, 1.0), _reading("V2", None, 1.0)], [None]),
+        ([], []),
+    ]
+    for rows, expected in steps:
+        append(spark, positions(spark, rows), warehouse.vehicle_positions)
+        if expected is not None:
+            stored = spark.table(warehouse.vehicle_positions)
+            changed = changed_days(stored, F.col("reading_day"), spark.table(warehouse.route_hours))
+            assert changed == [d if d is None else days[d].date() for d in expected]
+        refresh.build_route_hours(spark, warehouse)
+        whole = route_hour_aggregates(spark.table(warehouse.vehicle_positions))
+        assert sorted(map(str, spark.table(warehouse.route_hours).collect())) == sorted(map(str, whole.collect()))
+
+
+def test_a_refresh_reports_added_and_corrected_hours(spark, warehouse):
+    table = "hour timestamp, route string, observation_count long, unique_vehicles long, avg_speed_mph double, delay_rate_pct double, delayed_obs_count long"
+    before = spark.createDataFrame([(at("08:00"), "1", 2, 1, None, 0.0, 0), (None, None, 1, 1, None, 0.0, 0), (at("08:00"), "2", 1, 1, 5.0, 0.0, 0)], table)
+    after = spark.createDataFrame([(at("08:00"), "1", 2, 1, 9.5, 0.0, 0), (None, None, 1, 1, None, 0.0, 0), (at("08:00"), "2", 1, 1, 5.0, 0.0, 0), (at("09:00"), "2", 1, 1, None, 0.0, 0)], table)
+    found = changed_route_hours(before, after).orderBy("hour").collect()
+    assert [(r.hour, r.route, r.change, r.avg_speed_mph, r.old_avg_speed_mph, r.old_observation_count) for r in found] == [
+        (at("08:00"), "1", "changed", 9.5, None, 2), (at("09:00"), "2", "added", None, None, None)]
