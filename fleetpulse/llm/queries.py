@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import decontamination, exact_copies, language_id, personal_data, repeated_bytes, sentence_spans, sentencepiece_codec, simhash, token_counts as tokens, toxicity
+from fleetpulse.llm import decontamination, exact_copies, language_id, personal_data, phrases, repeated_bytes, sentence_spans, sentencepiece_codec, simhash, token_counts as tokens, toxicity, vector_codes
+from fleetpulse.llm.line_index import LineIndex
+from fleetpulse.llm.storage import shared_folder
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +81,21 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.expr(f"cast(size(filter(strict, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def short_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every usable embedding, one byte for each of its 16 parts, and what the codes lose."""
+    codes, books = vector_codes.compress(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return codes.withColumn("code", F.lower(F.hex("code"))).withColumn("codebooks_sha256", F.lit(vector_codes.digest(books)))
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without lines that three or more documents share, by an index of all."""
+    docs, index = documents(spark, folder), LineIndex(spark, f"{shared_folder(spark)}/llm-lines-{uuid.uuid4().hex}")
+    index.add(docs)
+    return index.without_repeats(docs).withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two to four words that hold together best, for each language."""
+    return phrases.collocations(documents(spark, folder))
