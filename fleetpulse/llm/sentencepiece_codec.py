@@ -23,6 +23,8 @@ from fleetpulse.llm.textbytes import kept_by_worker, row_runs
 
 SPACE = "▁"
 _MARKED = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]*)")
+#: Letters of a word up to which all words are relaxed at once.
+TOGETHER = 64
 #: Words a worker remembers before it starts afresh, and letters indexed at a time.
 HELD, INDEXED = 600_000, 200_000
 _NEVER = 1 << 40
@@ -164,17 +166,28 @@ class PieceCodec:
         ends, pieces = ends[by_depth], pieces[by_depth]
         cuts = np.searchsorted(depth[by_depth], np.arange(1, max(map(len, words)) + 2))
         last = np.full(len(text) + 1, -1)  # the last piece before each place; -1: a border, or a letter in no piece
-        for low, high in zip(cuts, cuts[1:]):  # all words at once, a letter further each time
+        for low, high in zip(cuts[:TOGETHER], cuts[1:TOGETHER + 1]):  # all words at once, a letter further each time
             end, piece = ends[low:high], pieces[low:high]
             before = last[end - self.sizes[piece]]
             pairs, where = np.unique(before * len(self.searched) + piece, return_inverse=True)
             stay = (np.fromiter(map(self.apart.__getitem__, pairs.tolist()), bool, len(pairs))[where]) | (before < 0)
             last[end[stay]] = piece[stay]
+        held = memoryview(last)
+        if len(cuts) > TOGETHER:  # few words are longer; the rest of their edges follow one by one
+            rest, n = slice(cuts[TOGETHER], None), len(self.searched)
+            for end, begin, piece in zip(ends[rest].tolist(), (ends[rest] - self.sizes[pieces[rest]]).tolist(), pieces[rest].tolist()):
+                if held[begin] < 0 or self.apart[held[begin] * n + piece]:
+                    held[end] = piece
         used, at, start = np.zeros(len(text) + 1, bool), stops, begins
-        while len(at):
+        for _ in range(TOGETHER):
             used[at] = True
             at = at - np.where(last[at] < 0, 1, self.sizes[last[at]])
             at, start = at[at > start], start[at > start]
+        sizes = self.sizes.tolist() if len(at) else []
+        for end, begin in zip(at.tolist(), start.tolist()):
+            while end > begin:
+                used[end] = True
+                end -= 1 if held[end] < 0 else sizes[held[end]]
         places = np.flatnonzero(used)
         found = last[places]
         unknown = found < 0
