@@ -69,7 +69,7 @@ def strict_spans(text: str) -> list[Span]:
         if len(part) < 7:
             continue
         for m in _IP.finditer(part):
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+            if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or "0") <= 255 for p in m[0].split(".")):
                 found.append((base + m.start(), base + m.end(), "ip"))
         for m in _CARD.finditer(part):
             if 14 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):
@@ -202,7 +202,8 @@ def all_spans(text: str, strict: list[Span], model: BoostedTrees) -> list[Span]:
 def find(documents: DataFrame, model: BoostedTrees, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, strict and spans, as arrays of (start, end, kind) in letters, end exclusive.
 
-    `spans` has the strict ones and those that the model adds. Null and empty texts have none.
+    `spans` has the strict ones and those that the model adds. Null and empty texts have none. Repeated
+    rows are searched again.
     """
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     held = documents.sparkSession.sparkContext.broadcast(model)
