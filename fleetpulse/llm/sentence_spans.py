@@ -22,7 +22,7 @@ from fleetpulse.llm.storage import stored
 from fleetpulse.llm.textbytes import HashFilter, SpanHashes, Words, row_runs
 
 #: The fewest sentences and the fewest words in a run.
-SENTENCES, WORDS = 2, 8
+SENTENCES, WORDS = 2, 20
 #: The most words in a sentence before it is cut; counted from its start, so that copies are cut alike.
 PART = 25
 

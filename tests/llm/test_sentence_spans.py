@@ -1,9 +1,13 @@
 import random
 import re
+from functools import partial
 
-from fleetpulse.llm.sentence_spans import without_repeats
+from fleetpulse.llm import sentence_spans
 from tests.llm.conftest import by_id
 
+#: The examples here are short: their passages have eight words or more.
+without_repeats = partial(sentence_spans.without_repeats, words=8)
+
 
 def expected(texts, run=2, fewest=8):
     """{id: text left} by comparing all passages of `run` sentences or more."""
@@ -66,3 +70,11 @@ def test_long_sentence_that_goes_on_differently(docs):
     shared = " ".join(f"ñu{i}" for i in range(50))
     found = by_id(without_repeats(docs([f"{shared} one.", f"{shared}, then another end."])), "text")
     assert found == {0: f"{shared} one.", 1: ", then another end."}
+
+
+def test_short_phrases_that_many_documents_share_stay(docs):
+    short, passage = "Thank you for reading. See you next week.", " ".join(f"Sentence {i} of it." for i in range(5))
+    found = by_id(sentence_spans.without_repeats(docs([f"{t} {short} {passage}" for t in ("One.", "Two.")])), "text")
+    assert found == {0: f"One. {short} {passage}", 1: "Two."}  # together they are long enough
+    found = by_id(sentence_spans.without_repeats(docs([f"{t} {short}" for t in ("One.", "Two.")])), "text")
+    assert found == {0: f"One. {short}", 1: f"Two. {short}"}
