@@ -27,7 +27,7 @@ from fleetpulse.llm.textbytes import HashFilter, Words, mixed, row_runs
 
 SHINGLE = 5
 #: Blocks of a fingerprint, and the greatest number of bits in which a window may differ from an item.
-BLOCKS, RADIUS = 8, 23
+BLOCKS, RADIUS = 4, 19
 
 
 def weighted(shingles: np.ndarray) -> np.ndarray:
@@ -112,6 +112,29 @@ def similar_windows(documents: DataFrame, items: DataFrame, similarity: float, i
     return rows.mapInArrow(cut, f"id {rows.schema['id'].dataType.simpleString()}, {_WINDOW}")
 
 
+def block_matches(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Windows and items of one length that are close in a block: (window, item, fingerprint, mark).
+
+    The values close to an item's blocks are looked up by the blocks of the windows. With four blocks of
+    16 bits, a window meets about a seventh of the unrelated items.
+    """
+    width = 64 // BLOCKS
+    block = lambda i: F.shiftrightunsigned("fingerprint", i * width).bitwiseAND((1 << width) - 1)
+    key = lambda i, v: F.struct(F.lit(i).alias("block"), v.alias("value"))
+    ball = F.lit(np.array(_balls(width, RADIUS // BLOCKS), np.int64))
+    close = lambda i: F.transform(ball, lambda m: key(i, block(i).bitwiseXOR(m)))
+    around = F.concat(*[close(i) for i in range(BLOCKS)])
+    near = items.select(F.col("id").alias("item"), "words", F.col("fingerprint").alias("mark"), F.inline(around))
+    probes = windows.select("*", F.inline(F.array(*[key(i, block(i)) for i in range(BLOCKS)])))
+    return probes.join(near, ["words", "block", "value"]).select("window", "item", "fingerprint", "mark")
+
+
+def close_pairs(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """(window, item) of the fingerprints within the radius."""
+    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("mark"))) <= RADIUS
+    return block_matches(windows, items).where(near).select("window", "item").distinct()
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", item_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """Pairs (id, item, similarity) of documents and the items that they hold.
 
@@ -122,17 +145,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float =
     """
     items = stored(item_shingles(benchmark, item_col, text_col))
     windows = stored(similar_windows(documents, items, similarity, id_col, text_col).withColumn("window", F.xxhash64("shingles")))
-    width = 64 // BLOCKS
-    key = lambda i, v: F.struct(F.lit(i).alias("block"), v.alias("value"))
-    block = lambda i: F.shiftrightunsigned("fingerprint", i * width).bitwiseAND((1 << width) - 1)
-    around = F.array(*[key(i, block(i).bitwiseXOR(F.lit(m).cast("long"))) for i in range(BLOCKS) for m in _balls(width, RADIUS // BLOCKS)])
-    near_items = items.select(F.col("id").alias("item"), "words", F.col("fingerprint").alias("mark"), F.inline(around))
-    probes = windows.select("window", "words", "fingerprint").distinct().select("*", F.inline(F.array(*[key(i, block(i)) for i in range(BLOCKS)])))
-    w, n = probes.alias("w"), near_items.alias("n")
-    same = [F.col(f"w.{c}") == F.col(f"n.{c}") for c in ("words", "block", "value")]
-    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("mark"))) <= RADIUS
-    found = w.join(n, same[0] & same[1] & same[2] & near).select("window", "item").distinct()
-    content = windows.groupBy("window").agg(F.first("shingles").alias("shingles"))
+    found = stored(close_pairs(windows.select("window", "words", "fingerprint").distinct(), items))
+    content = windows.join(found.select("window").distinct(), "window", "left_semi").groupBy("window").agg(F.first("shingles").alias("shingles"))
     both = found.join(content, "window").join(items.select(F.col("id").alias("item"), F.col("shingles").alias("expected")), "item")
     shared = F.size(F.array_intersect("shingles", "expected"))
     alike = both.select("window", "item", (shared / (F.size("shingles") + F.size("expected") - shared)).alias("similarity")).where(F.col("similarity") >= similarity)

@@ -3,7 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from fleetpulse.llm.decontamination import contaminated, drop_contaminated, fingerprints, weighted
+from fleetpulse.llm.decontamination import block_matches, contaminated, drop_contaminated, fingerprints, weighted
 from fleetpulse.llm.textbytes import Words
 
 RNG = random.Random(6)
@@ -75,3 +75,8 @@ def test_finds_edited_copies_whose_fingerprints_differ_most(docs, spark):
     table = spark.createDataFrame([(i, " ".join(item)) for i, (item, _) in enumerate(pairs)], "item_id long, text string")
     found = contaminated(docs([" ".join(prose(9) + copy + prose(9)) for _, copy in pairs]), table)
     assert {(r.doc_id, r.item_id): r.similarity for r in found.collect()} == {(i, i): pytest.approx(0.8) for i in range(5)}
+
+
+def test_blocks_rule_out_most_pairs(spark):
+    marks = lambda n, name: spark.createDataFrame([(i, 30, RNG.getrandbits(64) - 2**63) for i in range(n)], f"{name} long, words int, fingerprint long")
+    assert block_matches(marks(2000, "window"), marks(100, "id")).count() < 0.2 * 2000 * 100
