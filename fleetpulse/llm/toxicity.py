@@ -247,7 +247,7 @@ def _weighed(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def score(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id and score, the probability from 0 to 1 that it is toxic. Null counts as empty."""
+    """One row per document: id and score, the probability from 0 to 1 that it is toxic. Null counts as empty; repeated rows score alike."""
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return _weighed(rows, model).select(F.col("id").alias(id_col), "score")
 
@@ -260,6 +260,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
         known = _known(held.value)
         for run in row_runs(batches, text_col):
             each = np.array([_features(match_weights(t, known), len(t)) if t else _features([], 0) for t in run.column(text_col).to_pylist()])
-            yield run.filter(pa.array(1 / (1 + np.exp(-np.clip(each @ held.value.coefficients, -30, 30))) < threshold))
+            mild = 1 / (1 + np.exp(-np.clip(each @ held.value.coefficients, -30, 30))) < threshold
+            yield run.filter(pa.array(mild | run.column(text_col).is_null().to_numpy(zero_copy_only=False)))
 
     return documents.mapInArrow(kept, schema)

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from fleetpulse.llm.toxicity import FuzzyLexicon, ToxicityModel, _Known, drop_toxic, fit, match_weights, score
@@ -78,3 +79,8 @@ def test_without_labels_or_rows(docs, spark, model):
     empty = fit(docs(["a"]), spark.createDataFrame([], "doc_id long, toxic int"))
     assert isinstance(empty, ToxicityModel) and by_id(score(docs(["a dimwit"]), empty), "score")[0] < 0.1
     assert score(docs([]), model).collect() == []
+
+
+def test_null_texts_stay_whatever_the_base_score(docs):
+    harsh = ToxicityModel(["blorg"], frozenset(), np.array([1.0, 0, 0, 0, 0]))
+    assert [r.doc_id for r in drop_toxic(docs([None, "plain", ""]), harsh).collect()] == [0]
