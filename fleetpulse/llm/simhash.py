@@ -25,6 +25,8 @@ from fleetpulse.llm.textbytes import row_runs
 SEED = 42
 #: Fingerprints that may share a segment value before they are linked through common neighbours.
 BUCKET = 2000
+#: Distinct fingerprints above which two long segments find pairs with less work than three short ones.
+MANY = 30_000_000
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -107,16 +109,18 @@ def links(marks: DataFrame, distance: int = 4, segments: int = 3, bucket: int =
     return pairs.unionByName(points.join(hubs, "point").where("a <> b").select("a", "b").distinct())
 
 
-def near_copies(documents: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text", bucket: int = BUCKET) -> DataFrame:
+def near_copies(documents: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text", bucket: int = BUCKET, many: int = MANY) -> DataFrame:
     """One row per document: id, fingerprint (16 hex digits) and component_id.
 
     component_id is the least id reachable over fingerprints that differ in at most `distance`
     bits, the document's own included. Texts without a word share the fingerprint zero and are
-    linked like any others. Rows without an id take part; they get the least id they reach.
+    linked like any others. Rows without an id take part; they get the least id they reach. Repeated rows
+    are marked alike. With `many` distinct fingerprints or more, segments are longer; links stay the same.
     """
     marks = stored(fingerprints(documents, shingle, id_col, text_col))
     least = marks.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    roots = components(links(marks, distance, bucket=bucket)).withColumnRenamed("node", "fingerprint")
+    segments = 2 if marks.agg(F.approx_count_distinct("fingerprint")).first()[0] >= many else 3
+    roots = components(links(marks, distance, segments, bucket)).withColumnRenamed("node", "fingerprint")
     least = least.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     ids = least.groupBy("root").agg(F.min("least").alias("component_id"))
     found = least.join(ids, "root").select("fingerprint", "component_id")

@@ -38,6 +38,7 @@ def test_groups_equal_brute_force(docs):
     found = {r.doc_id: (r.fingerprint, r.component_id) for r in near_copies(docs(texts)).collect()}
     assert found == {i: (f"{marks[i]:016x}", groups[i]) for i in marks}
     assert len(set(groups.values())) > 20
+    assert found == {r.doc_id: (r.fingerprint, r.component_id) for r in near_copies(docs(texts), many=0).collect()}
     crowded = {r.doc_id: r.component_id for r in near_copies(docs(texts), bucket=3).collect()}
     assert crowded == groups
 
