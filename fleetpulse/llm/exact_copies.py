@@ -1,13 +1,13 @@
 """Exact deduplication: only rows whose text may occur twice are shuffled.
 
 A first pass over the texts counts, for two hashes of each text, how often a slot of a
-fixed-size bitmap is hit, and keeps the slots hit at least twice. A second pass tests each row
+bitmap is hit, and keeps the slots hit at least twice. A second pass tests each row
 against that bitmap. A row with a slot that was hit once has a text that occurs nowhere else and
 passes straight through. The remaining rows, true copies and a few false positives, are grouped
 by the SHA-256 of their text.
 
-The bitmap has a fixed size, whatever the input. On inputs with many more rows than slots, more
-rows are grouped; results stay exact.
+The bitmap has 16 slots or more for each row, up to 256 MB, which 130 million rows fill. On larger
+inputs more rows are grouped; results stay exact.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Bits in the bitmap; 2**26 bits are 8 MB.
-SLOTS = 1 << 26
+#: The fewest and the most bits in the bitmap: 8 and 256 MB.
+LEAST, MOST = 1 << 26, 1 << 31
 #: Bits in one row of the bitmap table, as bitmap_construct_agg makes them.
 PAGE_BITS = 32768
 
@@ -28,7 +28,12 @@ def _slots(text: Column, slots: int) -> list[Column]:
     return [F.pmod(F.xxhash64(text, F.lit(seed)), F.lit(slots)) for seed in (1, 2)]
 
 
-def repeated_slots(documents: DataFrame, text_col: str = "text", slots: int = SLOTS) -> DataFrame:
+def slots_for(rows: int) -> int:
+    """The size of the bitmap for so many rows."""
+    return min(MOST, max(LEAST, 1 << (16 * rows).bit_length()))
+
+
+def repeated_slots(documents: DataFrame, text_col: str, slots: int) -> DataFrame:
     """The bitmap of slots hit at least twice, as rows of (page, bits)."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     hits = documents.select(F.explode(F.array(*_slots(text, slots))).alias("slot"))
@@ -42,20 +47,24 @@ def _is_set(bits: Column, slot: Column) -> Column:
     return F.coalesce(byte.bitwiseAND(F.pow(F.lit(2), slot % 8).cast("int")) > 0, F.lit(False))
 
 
-def with_repeat_flag(documents: DataFrame, flag: str, text_col: str = "text", slots: int = SLOTS) -> DataFrame:
-    """Adds a boolean column that is true on every row whose text occurs twice, and on few others."""
+def with_repeat_flag(documents: DataFrame, flag: str, text_col: str = "text", slots: int | None = None) -> DataFrame:
+    """Adds a boolean column that is true on every row whose text occurs twice, and on few others.
+
+    Without `slots`, the rows are counted first, which reads no column of a stored table.
+    """
+    slots = slots or slots_for(documents.count())
     pages = repeated_slots(documents, text_col, slots)
     text = F.coalesce(F.col(text_col), F.lit(""))
     row, found = documents.select(F.struct("*").alias("row"), *[s.alias(f"s{i}") for i, s in enumerate(_slots(text, slots))]), []
     for i in range(2):
-        # at most slots / 8 bytes, whatever the input
+        # slots / 8 bytes at most: 256 MB, whatever the input
         page = F.broadcast(pages.select(F.col("page").alias(f"p{i}"), F.col("bits").alias(f"b{i}")))
         row = row.join(page, F.expr(f"s{i} div {PAGE_BITS}") == F.col(f"p{i}"), "left")
         found.append(_is_set(F.col(f"b{i}"), F.col(f"s{i}")))
     return row.select("row.*", (found[0] & found[1]).alias(flag))
 
 
-def copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS) -> DataFrame:
+def copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int | None = None) -> DataFrame:
     """One row per document with the copy that stays: the one with the largest id.
 
     Returns id, keep_id, group_size, kept and text_sha256. Texts are equal when identical; null
@@ -74,7 +83,7 @@ def copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
                       F.coalesce(F.col("id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"), "text_sha256")
 
 
-def drop_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS) -> DataFrame:
+def drop_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int | None = None) -> DataFrame:
     """The documents with one row for each distinct text, all columns kept: the row with the largest id.
 
     Rows that repeat both id and text leave one of them. Null counts as empty text.

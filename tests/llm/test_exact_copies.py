@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from fleetpulse.llm.exact_copies import copy_groups, drop_copies, with_repeat_flag
+from fleetpulse.llm.exact_copies import copy_groups, drop_copies, slots_for, with_repeat_flag
 
 
 def expected(rows):
@@ -39,3 +39,7 @@ def test_missing_ids_and_empty_table(docs):
     assert [(r.keep_id, r.kept) for r in copy_groups(docs(["a", "a"], [None, 3])).orderBy("doc_id").collect()] == [(3, False), (3, True)]
     assert [r.kept for r in copy_groups(docs(["a", "a"], [None, None])).collect()] == [True, True]
     assert copy_groups(docs([])).collect() == [] and drop_copies(docs([])).collect() == []
+
+
+def test_the_bitmap_grows_with_the_rows_up_to_its_bound():
+    assert [slots_for(n) for n in (0, 10**6, 10**7, 10**12)] == [1 << 26, 1 << 26, 1 << 28, 1 << 31]
