@@ -204,7 +204,7 @@ def _sorted_groups(fragments: DataFrame, length: int) -> DataFrame:
 def repeated_spans(documents: DataFrame, length: int = LENGTH, crowd: int = CROWD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, spans): where strings of `length` bytes begin in a document that also begin elsewhere, as (first, last) places."""
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(f"octet_length(text) >= {length}")
-    several = _found(rows, length).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    several = stored(_found(rows, length).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
     found = stored(_found(rows, length, documents.sparkSession.sparkContext.broadcast(HashFilter(several))))
     times = found.groupBy("key", "fragment").agg(F.count("*").alias("n"))
     times = stored(times)

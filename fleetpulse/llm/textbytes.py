@@ -122,13 +122,17 @@ class Words:
 
 
 class HashFilter:
-    """A bitmap of fixed size that tells which hashes may belong to a set, whatever the set's size.
+    """A bitmap that tells which hashes may belong to a set.
 
-    With `bits` bits and a set of n hashes, about 2n / bits of the others pass, squared.
+    It has 16 bits or more for each hash, so that one in 64 of the others passes, up to 128 MB. Beyond
+    that more pass: with `bits` bits and a set of n hashes, about 2n / bits of the others, squared.
     """
 
-    def __init__(self, hashes: DataFrame, bits: int = 1 << 26):
-        """`hashes` has one long column."""
+    LEAST, MOST = 1 << 26, 1 << 30
+
+    def __init__(self, hashes: DataFrame, bits: int | None = None):
+        """`hashes` has one long column, and should be stored: it is read twice unless `bits` is given."""
+        bits = bits or min(self.MOST, max(self.LEAST, 1 << (16 * hashes.count()).bit_length()))
         page = 32768
         h = F.col(hashes.columns[0])
         slots = hashes.select(F.explode(F.array(F.pmod(h, F.lit(bits)), F.pmod(F.shiftright(h, 32), F.lit(bits)))).alias("slot"))
