@@ -220,11 +220,9 @@ class LineIndex:
         stands between \\n; a null or empty text is one empty line, and null texts come back empty.
         """
         rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        marked = rows
         if self.step:
             key = ["key", "check"]
-            common = self._read("counts").where(F.col("n") >= self.documents).select(*key)
-            keepers = self.references().join(common, key, "left_semi").groupBy(*key).agg(F.max("id").alias("keeper"))
+            keepers = self.references().groupBy(*key).agg(F.max("id").alias("keeper"), F.count("*").alias("n")).where(F.col("n") >= self.documents)
             dropped = lines(rows, self.letters, self._wanted()).join(keepers, key).where("id <> keeper")
             marked = rows.join(dropped.groupBy("id").agg(F.collect_set("place").alias("dropped")), "id", "left")
         else:
