@@ -126,7 +126,8 @@ def block_matches(windows: DataFrame, items: DataFrame) -> DataFrame:
     around = F.concat(*[close(i) for i in range(BLOCKS)])
     near = items.select(F.col("id").alias("item"), "words", F.col("fingerprint").alias("mark"), F.inline(around))
     probes = windows.select("*", F.inline(F.array(*[key(i, block(i)) for i in range(BLOCKS)])))
-    return probes.join(near, ["words", "block", "value"]).select("window", "item", "fingerprint", "mark")
+    # Each item has 10,000 close values, far more than Spark's estimate, which would have them broadcast.
+    return probes.join(near.hint("merge"), ["words", "block", "value"]).select("window", "item", "fingerprint", "mark")
 
 
 def close_pairs(windows: DataFrame, items: DataFrame) -> DataFrame:
