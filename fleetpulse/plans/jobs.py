@@ -20,6 +20,8 @@ from fleetpulse.operators import kpis as kpi_ops
 from fleetpulse.operators import audits, bunching, reports, routes, speeds, staging, trips
 from fleetpulse.operators.faults import feed_faults
 from fleetpulse.operators.route_history import route_history
+from fleetpulse.operators.transfers import transfer_chances as connections
+from fleetpulse.operators.trip_ends import predict_trip_ends as forecasts
 from fleetpulse.plans import refresh, scrubbing
 from fleetpulse.plans.dashboard import dashboard_panel_rows
 from fleetpulse.plans.warehouse import (
@@ -231,6 +233,16 @@ def bus_bunching(spark: SparkSession, folder: str) -> DataFrame:
     return bunching.bus_bunching(read_input(spark, folder, POSITIONS))
 
 
+def transfer_chances(spark: SparkSession, folder: str) -> DataFrame:
+    """Which routes a rider can change between on foot, how often in time, and how long the wait is."""
+    return connections(read_input(spark, folder, POSITIONS))
+
+
+def predict_trip_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of the time to the trip's end for the latest day's readings, beside the true times."""
+    return forecasts(read_input(spark, folder, POSITIONS))
+
+
 def route_hours_vs_usual(spark: SparkSession, folder: str) -> DataFrame:
     """Every route hour beside the same hour of earlier days."""
     return kpi_ops.route_hours_vs_usual(route_hour_aggregates(spark, folder))
