@@ -172,7 +172,7 @@ def _contents(rows: DataFrame, length: int, wanted) -> DataFrame:
         for run in row_runs(batches, "text", 1 << 20):
             found = Fragments(run.column("text"), length)
             held = np.flatnonzero(wanted.value(found.keys))
-            held = held[np.unique(found.hashes[held], return_index=True)[1]]
+            held = held[np.unique(np.stack([found.keys[held].view(np.int64), found.hashes[held].view(np.int64)], axis=1), axis=0, return_index=True)[1]]
             data, ends = found.data.tobytes(), found.starts + found.counts + length - 1
             parts = [data[s:e] for s, e in zip(found.starts[held].tolist(), ends[held].tolist())]
             yield pa.RecordBatch.from_arrays([pa.array(found.keys[held]), pa.array(found.hashes[held]), pa.array(found.shifts[held]), pa.array(parts, pa.binary())], names=["key", "fragment", "shift", "bytes"])
@@ -181,7 +181,7 @@ def _contents(rows: DataFrame, length: int, wanted) -> DataFrame:
 
 
 def _sorted_groups(fragments: DataFrame, length: int) -> DataFrame:
-    """(fragment, starts) from (key, fragment, shift, bytes), whose partitions hold whole groups in order."""
+    """(key, fragment, starts) from (key, fragment, shift, bytes), whose partitions hold whole groups in order."""
     def collected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
         for batch in batches:
@@ -189,16 +189,17 @@ def _sorted_groups(fragments: DataFrame, length: int) -> DataFrame:
                 if size > COLLECTION and row[0] != last:
                     yield compared(held)
                     held, size = [], 0
-                held.append(row[1:])
+                held.append(row)
                 size, last = size + len(row[3]), row[0]
         if held:
             yield compared(held)
 
     def compared(held: list[tuple]) -> pa.RecordBatch:
-        names, shifts, parts = zip(*held)
-        return pa.RecordBatch.from_arrays([pa.array(names), pa.array([s.tolist() for s in repeated_starts(list(parts), np.array(shifts), length)], pa.list_(pa.int64()))], names=["fragment", "starts"])
+        keys, names, shifts, parts = zip(*held)
+        starts = pa.array([s.tolist() for s in repeated_starts(list(parts), np.array(shifts), length)], pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(names), starts], names=["key", "fragment", "starts"])
 
-    return fragments.mapInArrow(collected, "fragment long, starts array<long>")
+    return fragments.mapInArrow(collected, "key long, fragment long, starts array<long>")
 
 
 def repeated_spans(documents: DataFrame, length: int = LENGTH, crowd: int = CROWD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -209,18 +210,18 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, crowd: int = CROW
     times = found.groupBy("key", "fragment").agg(F.count("*").alias("n"))
     times = stored(times)
     groups = stored(times.groupBy("key").agg(F.count("*").alias("different")))
-    copies = times.where("n > 1").select("fragment", F.lit(True).alias("copied"))
+    copies = times.where("n > 1").select("key", "fragment", F.lit(True).alias("copied"))
     several = documents.sparkSession.sparkContext.broadcast(HashFilter(groups.where("different > 1").select("key")))
     content = stored(_contents(rows, length, several).join(groups.where("different > 1"), "key"))
     grouped = content.where(f"different <= {crowd}").select("key", "fragment", "shift", "bytes")
     starts = _sorted_groups(grouped.repartition("key").sortWithinPartitions("key"), length)
     # strings of crowded groups meet by their own hash, so that no task gets them all
-    strings = content.where(f"different > {crowd}").select("fragment", F.posexplode(F.expr(
+    strings = content.where(f"different > {crowd}").select("key", "fragment", F.posexplode(F.expr(
         f"transform(sequence(1, octet_length(bytes) - {length - 1}), i -> xxhash64(substring(bytes, i, {length})))")).alias("start", "string"))
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    starts = starts.unionByName(strings.join(again, "string").groupBy("fragment").agg(F.collect_list(F.col("start").cast("long")).alias("starts")))
-    marks = starts.where("size(starts) > 0").join(copies, "fragment", "full")
-    hits = found.select("fragment", "id", "at", "strings").join(marks, "fragment")
+    again = strings.groupBy("key", "string").agg(F.count("*").alias("n")).where("n > 1").select("key", "string")
+    starts = starts.unionByName(strings.join(again, ["key", "string"]).groupBy("key", "fragment").agg(F.collect_list(F.col("start").cast("long")).alias("starts")))
+    marks = starts.where("size(starts) > 0").join(copies, ["key", "fragment"], "full")
+    hits = found.select("key", "fragment", "id", "at", "strings").join(marks, ["key", "fragment"])
     whole = F.array(F.struct(F.col("at").alias("first"), (F.col("at") + F.col("strings") - 1).alias("last")))
     single = F.transform("starts", lambda s: F.struct((F.col("at") + s).alias("first"), (F.col("at") + s).alias("last")))
     return hits.select("id", F.when(F.col("copied"), whole).otherwise(single).alias("spans")).groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
