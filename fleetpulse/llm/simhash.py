@@ -82,6 +82,9 @@ def links(marks: DataFrame, distance: int = 4, segments: int = 3, bucket: int =
     fuller buckets pairs would grow with the square, so their members are linked through points
     between them, which connects the same fingerprints in linear space: a point's hub is a member
     within half the distance, rounded down, and all within the rest of the distance are linked to it.
+
+    Lookup keys and points outnumber the fingerprints many times, which Spark's size estimates
+    leave out. Their joins ask for a merge join, as a broadcast would fill the driver's memory.
     """
     marks = marks.select("fingerprint").distinct()
     cuts = [64 * i // segments for i in range(segments + 1)]
@@ -96,7 +99,7 @@ def links(marks: DataFrame, distance: int = 4, segments: int = 3, bucket: int =
     full = stored(table.groupBy("segment", "value").agg(F.count("*").alias("n")).where(F.col("n") > bucket).drop("n"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
     key = ["segment", "value"]
-    t, p = table.alias("t"), probes.alias("p")
+    t, p = table.alias("t"), probes.alias("p").hint("merge")
     same = (F.col("t.segment") == F.col("p.segment")) & (F.col("t.value") == F.col("p.value"))
     if full.isEmpty():
         return t.join(p, same & near & (F.col("a") != F.col("b"))).select("a", "b")
@@ -106,7 +109,7 @@ def links(marks: DataFrame, distance: int = 4, segments: int = 3, bucket: int =
     points = crowded.select("a", F.explode(around).alias("mask")).select("a", F.col("a").bitwiseXOR(F.col("mask")).alias("point"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("point"))) <= distance // 2
     hubs = points.groupBy("point").agg(F.min(F.when(close, F.col("a"))).alias("b"), F.count("*").alias("n")).where("n > 1 and b is not null").drop("n")
-    return pairs.unionByName(points.join(hubs, "point").where("a <> b").select("a", "b").distinct())
+    return pairs.unionByName(points.join(hubs.hint("merge"), "point").where("a <> b").select("a", "b").distinct())
 
 
 def near_copies(documents: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text", bucket: int = BUCKET, many: int = MANY) -> DataFrame:

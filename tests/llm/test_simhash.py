@@ -1,6 +1,7 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from fleetpulse.llm.components import components
 from fleetpulse.llm.simhash import drop_near_copies, links, near_copies
@@ -66,6 +67,15 @@ def test_crowded_links_at_an_odd_distance(spark):
     assert least_reachable(values, lambda a, b: frozenset((a, b)) in linked) == least_reachable(values, near)
 
 
+def test_lookup_keys_are_not_broadcast(spark, tmp_path):
+    spark.range(50).select((F.col("id") * 3).alias("fingerprint")).write.parquet(f"{tmp_path}/marks")
+    marks = spark.read.parquet(f"{tmp_path}/marks")
+    for bucket in (2000, 3):
+        plan = links(marks, bucket=bucket)._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join" in line and "Inner" in line]
+        assert joins and all("SortMergeJoin" in line for line in joins), plan
+
+
 def test_components_of_chains_stars_and_rings(spark):
     pairs = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 60)] + [(201, 202), (202, 203), (203, 201), (300, 300)]
     random.Random(2).shuffle(pairs)
